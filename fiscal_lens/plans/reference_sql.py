@@ -175,3 +175,80 @@ CLEAN_ESTIMATES_SQL = (
 )
 
 COMPLETE_TABLE_SQL = complete_table_sql(2015)
+
+
+ROUTING_CTE = """
+arm_hits AS (
+  SELECT c.row_id, r.rule_id, r.bucket_rank, r.bucket_label, r.arm
+  FROM complete c JOIN bucket_rules r
+    ON contains(c.name, r.contains_text)
+   AND NOT coalesce(list_bool_or(list_transform(r.exclude_words, lambda w: contains(c.name, w))), false)
+),
+claim AS (SELECT row_id, min(bucket_rank) AS bucket_rank FROM arm_hits GROUP BY row_id),
+members AS (
+  SELECT h.row_id, h.bucket_label, h.arm FROM arm_hits h JOIN claim USING (row_id)
+  WHERE h.bucket_rank = claim.bucket_rank
+)"""
+
+
+def combined_table_sql(count_once: bool = False, keep_unmatched: bool = False) -> str:
+    """The combined table (optionally with the two corrective options)."""
+    member_rows = (
+        "(SELECT row_id, min(bucket_label) AS bucket_label FROM members GROUP BY row_id)"
+        if count_once
+        else "members"
+    )
+    macro_filter = "" if keep_unmatched else "WHERE c.gdp IS NOT NULL AND c.gdp_price_index IS NOT NULL"
+    return (
+        complete_table_sql(2015).replace("\nSELECT " + COMPLETE_COLUMN_LIST + " FROM complete", "")
+        + ","
+        + ROUTING_CTE
+        + f""",
+rollup AS (
+  SELECT m.bucket_label AS name, c.year, c.gdp, c.gdp_price_index,
+         sum(c.corp) AS corp, sum(c.indv) AS indv, sum(c.total) AS total,
+         sum(CAST(c.corp_adj AS DOUBLE)) AS corp_adj, sum(CAST(c.indv_adj AS DOUBLE)) AS indv_adj,
+         sum(CAST(c.total_adj AS DOUBLE)) AS total_adj
+  FROM {member_rows} m JOIN complete c USING (row_id)
+  {macro_filter}
+  GROUP BY m.bucket_label, c.year, c.gdp, c.gdp_price_index
+),
+bucket_rows AS (
+  SELECT CAST(NULL AS BIGINT) AS row_id, ' ' AS omb_cat, r.name, r.year, r.corp, r.indv, r.total, r.gdp,
+         r.gdp_price_index,
+         {_rounded('r.corp_adj', 0)} AS corp_adj, {_rounded('r.indv_adj', 0)} AS indv_adj,
+         {_rounded('r.total_adj', 0)} AS total_adj,
+         {_rounded(_pct('r.corp', 'yt.year_corp'), 2)} AS percent_corp,
+         {_rounded(_pct('r.total', 'r.gdp'), 2)} AS percent_gdp,
+         {_rounded(_pct('r.indv', 'yt.year_indv'), 2)} AS percent_indv,
+         CAST(NULL AS DECIMAL(38,2)) AS percent_omb_cat,
+         {_rounded(_pct('r.total', 'yt.year_total'), 2)} AS percent_total,
+         {_rounded(_pct('r.total_adj - p.total_adj', 'p.total_adj'), 2)} AS percent_change
+  FROM rollup r JOIN yt USING (year)
+  LEFT JOIN rollup p ON p.name = r.name AND p.year = r.year - 1
+),
+stacked AS (
+  SELECT row_id, omb_cat, name, year, corp, indv, total, gdp, gdp_price_index, corp_adj, indv_adj,
+         total_adj, percent_corp, percent_gdp, percent_indv, percent_omb_cat, percent_total, percent_change
+  FROM complete WHERE row_id NOT IN (SELECT row_id FROM claim)
+  UNION ALL SELECT * FROM bucket_rows
+),
+keyed AS (SELECT row_number() OVER () AS k, * FROM stacked),
+rename_steps AS (SELECT row_number() OVER (ORDER BY rename_id) AS step, match_text, replacement FROM display_renames),
+renamed AS (
+  SELECT k, 0 AS step, name FROM keyed
+  UNION ALL
+  SELECT r.k, r.step + 1,
+         regexp_replace(r.name, '(?i)' || regexp_escape(s.match_text),
+                        replace(s.replacement, '\\', '\\\\'), 'g')
+  FROM renamed r JOIN rename_steps s ON s.step = r.step + 1
+)
+SELECT s.row_id, s.omb_cat, n.name, s.year, s.corp, s.indv, s.total, s.gdp, s.gdp_price_index, s.corp_adj,
+       s.indv_adj, s.total_adj, s.percent_corp, s.percent_gdp, s.percent_indv, s.percent_omb_cat,
+       s.percent_total, s.percent_change
+FROM keyed s JOIN renamed n ON n.k = s.k AND n.step = (SELECT count(*) FROM rename_steps)"""
+    ).replace("WITH ", "WITH RECURSIVE ", 1)
+
+
+COMBINED_TABLE_SQL = combined_table_sql()
+COMBINED_TABLE_CONSERVING_SQL = combined_table_sql(count_once=True, keep_unmatched=True)
