@@ -49,3 +49,43 @@ def round_half_down(x: Column, places: int) -> Column:
         .when(p >= F.lit(_EXACT_LIMIT), x.cast(target))
         .otherwise(scaled)
     )
+
+
+def round_half_down_columns(df, cols, places: int):
+    """``round_half_down`` of several columns, as staged projections.
+
+    The helper values (absolute value, scaled value, Dekker split) are each
+    computed once per value in their own projection instead of being repeated
+    inside the rounding expression; the decimal is made from the rounded
+    double ``units / 10**places``, whose shortest decimal form is exact.
+    """
+    cols = list(cols)
+    if not cols:
+        return df
+    m = float(10**places)
+    target = f"decimal(38,{places})"
+
+    def h(kind, c):
+        return f"_r{kind}_{c}"
+
+    df = df.withColumns({h("a", c): F.abs(F.col(c)) for c in cols})
+    stage = {h("p", c): F.col(h("a", c)) * F.lit(m) for c in cols}
+    stage.update({h("c", c): F.col(h("a", c)) * F.lit(_SPLITTER) for c in cols})
+    df = df.withColumns(stage)
+    stage = {h("w", c): F.floor(F.col(h("p", c))) for c in cols}
+    stage.update({h("h", c): F.col(h("c", c)) - (F.col(h("c", c)) - F.col(h("a", c))) for c in cols})
+    df = df.withColumns(stage)
+    out = {}
+    for c in cols:
+        a, p, w, hi = (F.col(h(k, c)) for k in "apwh")
+        frac = p - w
+        err = (hi * F.lit(m) - p) + (a - hi) * F.lit(m)
+        bump = (frac > F.lit(0.5)) | ((frac == F.lit(0.5)) & (err > F.lit(0.0)))
+        units = w + F.when(bump, F.lit(1)).otherwise(F.lit(0))
+        signed = F.when(F.col(c) < F.lit(0.0), -units).otherwise(units)
+        out[c] = (
+            F.when(F.col(c).isNull(), F.lit(None).cast(target))
+            .when(p >= F.lit(_EXACT_LIMIT), F.col(c).cast(target))
+            .otherwise((signed / F.lit(m)).cast(target))
+        )
+    return df.withColumns(out).drop(*[h(k, c) for k in "apcwh" for c in cols])

@@ -14,8 +14,8 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 # Whitespace removed around labels: space, tab, newline, vertical tab, form feed,
-# carriage return (Java's \s).
-_EDGE_WHITESPACE = r"^\s+|\s+\z"
+# carriage return.
+WHITESPACE = " \t\n\r\f\u000b"
 # Split point after every character that is not an ASCII letter, so that each
 # piece starts a new word.
 _AFTER_NON_LETTER = r"(?<=[^A-Za-z])"
@@ -25,7 +25,7 @@ MISSING_TEXT = " "
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing whitespace (not only spaces)."""
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_blank(c: Column) -> Column:
@@ -41,14 +41,7 @@ def _ascii_upper(c: Column) -> Column:
     return F.translate(c, ASCII_LOWER, ASCII_UPPER)
 
 
-def title_case_ascii(c: Column) -> Column:
-    """Title-case every maximal run of ASCII letters.
-
-    The first letter of a run becomes upper case and the rest lower case; any
-    other character (digit, punctuation, space, non-ASCII letter) is kept and
-    ends the run, so ``401(k)`` gives ``401(K)`` and ``child's`` gives
-    ``Child'S``. Spark's ``initcap`` only breaks words at spaces, hence this.
-    """
+def _title_case_general(c: Column) -> Column:
     pieces = F.split(c, _AFTER_NON_LETTER, -1)
     cased = F.transform(
         pieces,
@@ -60,6 +53,31 @@ def title_case_ascii(c: Column) -> Column:
     return F.array_join(cased, "")
 
 
+def _title_case_plain_ascii(c: Column) -> Column:
+    # initcap starts words only after a space: put a space after every
+    # non-letter, title-case, then remove exactly the spaces put in (each
+    # non-letter is followed by one).
+    spaced = F.regexp_replace(c, "([^A-Za-z])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), "([^A-Za-z]) ", "$1")
+
+
+def title_case_ascii(c: Column) -> Column:
+    """Title-case every maximal run of ASCII letters.
+
+    The first letter of a run becomes upper case and the rest lower case; any
+    other character (digit, punctuation, space, non-ASCII letter) is kept and
+    ends the run, so ``401(k)`` gives ``401(K)`` and ``child's`` gives
+    ``Child'S``. Spark's ``initcap`` alone only breaks words at spaces.
+
+    Pure-ASCII text (as many characters as bytes) takes a path of three
+    built-in string functions; text with other characters, which ``initcap``
+    would recase too, takes a split-and-transform path that touches ASCII
+    letters only.
+    """
+    plain = F.length(c) == F.octet_length(c)
+    return F.when(plain, _title_case_plain_ascii(c)).otherwise(_title_case_general(c))
+
+
 def clean_label(c: Column) -> Column:
     """Canonical form of a label; null or blank text becomes one space.
 
@@ -67,7 +85,9 @@ def clean_label(c: Column) -> Column:
     strip, so ``'a :'`` gives ``'A '``), then title-case.
     """
     stripped = strip_whitespace(c)
-    no_colon = F.regexp_replace(stripped, r":\z", "")
+    no_colon = F.when(
+        stripped.endswith(F.lit(":")), F.substring(stripped, F.lit(1), F.length(stripped) - F.lit(1))
+    ).otherwise(stripped)
     return F.when(is_blank(c), F.lit(MISSING_TEXT)).otherwise(title_case_ascii(no_colon))
 
 
@@ -77,3 +97,28 @@ def remove_literals(c: Column, phrases) -> Column:
     for phrase in phrases:
         out = F.replace(out, F.lit(phrase), F.lit(""))
     return out
+
+
+def clean_label_columns(df, cols, suffix: str = ""):
+    """``clean_label`` of several columns, as staged projections.
+
+    Each step is its own projection, so the stripped and colon-free texts are
+    computed once per value and referenced by the later steps (Catalyst does
+    not inline repeated non-trivial expressions across projections).
+    """
+    stripped = {f"_strip_{c}": strip_whitespace(F.col(c)) for c in cols}
+    df = df.withColumns(stripped)
+    no_colon = {}
+    for c in cols:
+        s = F.col(f"_strip_{c}")
+        no_colon[f"_cut_{c}"] = F.when(
+            s.endswith(F.lit(":")), F.substring(s, F.lit(1), F.length(s) - F.lit(1))
+        ).otherwise(s)
+    df = df.withColumns(no_colon)
+    titled = {
+        c + suffix: F.when(
+            F.col(c).isNull() | (F.col(f"_strip_{c}") == F.lit("")), F.lit(MISSING_TEXT)
+        ).otherwise(title_case_ascii(F.col(f"_cut_{c}")))
+        for c in cols
+    }
+    return df.withColumns(titled).drop(*stripped, *no_colon)

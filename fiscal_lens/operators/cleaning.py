@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
+from fiscal_lens.functions.text import clean_label_columns
 from fiscal_lens.functions import (
-    clean_label,
     is_blank,
     parse_number,
     parse_year_text,
@@ -24,7 +24,7 @@ AMOUNT_COLUMNS = ("corp", "indv", "total8182")
 
 def normalize_labels(lines: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
     """Replace each label column by its canonical published form."""
-    return lines.withColumns({c: clean_label(F.col(c)) for c in cols})
+    return clean_label_columns(lines, cols)
 
 
 def strip_qualifiers(df: DataFrame, col: str = "name", config: RunConfig = DEFAULT) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
-from fiscal_lens.functions import percent, round_half_down
-from fiscal_lens.session import materialize, small_side
+from fiscal_lens.functions import percent
+from fiscal_lens.functions.rounding import round_half_down_columns
+from fiscal_lens.session import materialize
 
 ADJ_COLUMNS = ("corp_adj", "indv_adj", "total_adj")
 PERCENT_COLUMNS = (
@@ -87,6 +88,9 @@ class FactStats:
     def __init__(self, stats: DataFrame, config: RunConfig = DEFAULT):
         self.table = stats
         self.config = config
+        # One small job sizes every part, so each lookup is broadcast only
+        # when its row count is known to be within the limit.
+        self.sizes = {r["kind"]: r["n"] for r in stats.groupBy("kind").count().withColumnRenamed("count", "n").collect()}
 
     @classmethod
     def of(cls, enriched: DataFrame, config: RunConfig = DEFAULT) -> "FactStats":
@@ -95,6 +99,10 @@ class FactStats:
     def _part(self, kind: str) -> DataFrame:
         return self.table.where(F.col("kind") == F.lit(kind))
 
+    def year_totals_lookup(self) -> DataFrame:
+        """Year totals, broadcast when their size allows."""
+        return self._lookup(self.year_totals(), "year")
+
     def year_totals(self) -> DataFrame:
         return self._part("year").select(
             "year",
@@ -111,21 +119,24 @@ class FactStats:
             F.col("sum_total").alias("category_total"),
         )
 
-    def _lookup(self, df: DataFrame) -> DataFrame:
-        return small_side(df, self.config.broadcast_row_limit)
+    def _lookup(self, df: DataFrame, *kinds: str) -> DataFrame:
+        n = sum(self.sizes.get(k, 0) for k in kinds)
+        return F.broadcast(df) if n <= self.config.broadcast_row_limit else df
 
     def attach_totals(self, enriched: DataFrame) -> DataFrame:
         """Add year_total, year_corp, year_indv, theme_cat_total, omb_cat_total."""
-        years = self._lookup(self.year_totals())
+        years = self._lookup(self.year_totals(), "year")
         theme = self._lookup(
             self._part("theme_cat").select(
                 "year", F.col("key").alias("theme_cat"), F.col("sum_total").alias("theme_cat_total")
-            )
+            ),
+            "theme_cat",
         )
         omb = self._lookup(
             self._part("omb_cat").select(
                 "year", F.col("key").alias("omb_cat"), F.col("sum_total").alias("omb_cat_total")
-            )
+            ),
+            "omb_cat",
         )
         return (
             enriched.join(years, "year", "left")
@@ -140,8 +151,8 @@ class FactStats:
                 (F.col("year") + F.lit(1)).alias("year"),
                 F.col("key").alias("name"),
                 F.col("first_total_adj").alias("prior_total_adj"),
-                F.lit(True).alias("has_prior"),
-            )
+            ),
+            "series",
         )
         return enriched.join(prior, ["year", "name"], "left")
 
@@ -170,9 +181,9 @@ def change_column(df: DataFrame, value: str = "total_adj", prior: str = "prior_t
 
 def round_amounts(df: DataFrame, cols=ADJ_COLUMNS) -> DataFrame:
     """Whole dollars, ties toward zero, as decimal(38,0)."""
-    return df.withColumns({c: round_half_down(F.col(c), 0) for c in cols})
+    return round_half_down_columns(df, cols, 0)
 
 
 def round_percents(df: DataFrame, cols=PERCENT_COLUMNS) -> DataFrame:
     """Hundredths, ties toward zero on the exact binary value, as decimal(38,2)."""
-    return df.withColumns({c: round_half_down(F.col(c), 2) for c in cols})
+    return round_half_down_columns(df, cols, 2)

@@ -20,7 +20,7 @@ from fiscal_lens.operators.metrics import FactStats, change_column, share_column
 from fiscal_lens.operators.regroup import route
 from fiscal_lens.plans.combined import COMBINED_COLUMNS, combined_from_complete
 from fiscal_lens.plans.complete import COMPLETE_COLUMNS, enrich, round_published
-from fiscal_lens.session import materialize, small_side
+from fiscal_lens.session import materialize
 from fiscal_lens.sources.rules import BucketArm, Rename
 from fiscal_lens.sources.tables import InputTables
 
@@ -30,8 +30,10 @@ class CostRun:
 
     ``facts`` may be given directly (e.g. the lines loaded by a cutoff, or the
     latest delivery of each line item); otherwise the raw lines are cleaned.
-    ``persist_facts`` materializes the cleaned facts once, for runs that
-    derive several outputs from them.
+    ``persist_facts`` (the default) materializes the enriched facts once: the
+    denominator aggregation and the main pass both read them, so the string
+    cleaning runs once per line, and a lost executor does not send the job
+    back to the raw scan.
     """
 
     def __init__(
@@ -39,17 +41,19 @@ class CostRun:
         inputs: InputTables,
         config: RunConfig = DEFAULT,
         facts: DataFrame | None = None,
-        persist_facts: bool = False,
+        persist_facts: bool = True,
+        deflators: DataFrame | None = None,
     ):
         self.inputs = inputs
         self.config = config
         self._facts = facts
         self.persist_facts = persist_facts
+        if deflators is not None:
+            self.__dict__["deflators"] = deflators
 
     @cached_property
     def facts(self) -> DataFrame:
-        facts = self._facts if self._facts is not None else clean_estimates(self.inputs.lines, self.config)
-        return materialize(facts) if self.persist_facts else facts
+        return self._facts if self._facts is not None else clean_estimates(self.inputs.lines, self.config)
 
     @cached_property
     def sheet(self) -> DataFrame:
@@ -61,7 +65,8 @@ class CostRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich(self.facts, self.deflators)
+        enriched = enrich(self.facts, self.deflators)
+        return materialize(enriched) if self.persist_facts else enriched
 
     @cached_property
     def stats(self) -> FactStats:
@@ -101,7 +106,7 @@ class CostRun:
 
     def combined(self, config: RunConfig | None = None) -> DataFrame:
         cfg = config or self.config
-        year_totals = small_side(self.year_totals(), cfg.broadcast_row_limit)
+        year_totals = self.stats.year_totals_lookup()
         return combined_from_complete(self.routed, year_totals, self.rules, self.renames, cfg).select(
             *COMBINED_COLUMNS
         )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +33,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage: write it as a Parquet table in
+    a new folder under the shared checkpoint folder and read it back.
 
-    Used for intermediate results that several later steps read (cleaned
-    facts, denominators): they are not recomputed per use, and a lost
-    executor does not force a recomputation from the raw scan.
+    Used for intermediate results that several later steps read (enriched
+    facts, denominators): they are not recomputed per use, later scans prune
+    columns and push filters down, and a lost executor does not send the job
+    back to the raw scan.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def small_side(df: DataFrame, row_limit: int) -> DataFrame:

@@ -27,7 +27,7 @@ ESTIMATE_FIELDS = (
 RAW_COLUMNS = ("row_id",) + ESTIMATE_FIELDS + ("loaded_at",)
 
 
-def _from_table(df: DataFrame) -> DataFrame:
+def positional_lines(df: DataFrame) -> DataFrame:
     """Positional view of a stored line table: row_id, 8 fields, loaded_at."""
     cols = df.columns
     if len(cols) < len(ESTIMATE_FIELDS) + 1:
@@ -73,6 +73,21 @@ def with_file_order(df: DataFrame) -> DataFrame:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer splits than slots.
+
+    Cleaning is per-row string work; a small file with a single row group is
+    otherwise cleaned by one task. Large inputs already have more splits than
+    slots and are left as they are, so this never shuffles big data.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        # Hash on the unique line number: even, deterministic on retry, and
+        # without the per-task sort a round-robin repartition needs.
+        return df.repartition(slots, df.columns[0])
+    return df
+
+
 def read_estimate_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw estimate lines: row_id, the eight text fields, loaded_at.
 
@@ -82,7 +97,7 @@ def read_estimate_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
     order; ``loaded_at`` is then null unless a ninth column holds it.
     """
     if fmt == "parquet":
-        return _from_table(spark.read.parquet(path))
+        return spread_small_input(positional_lines(spark.read.parquet(path)))
     if fmt != "csv":
         raise ValueError(f"unsupported estimates format: {fmt}")
     schema = T.StructType(
