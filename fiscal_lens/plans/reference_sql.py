@@ -252,3 +252,142 @@ FROM keyed s JOIN renamed n ON n.k = s.k AND n.step = (SELECT count(*) FROM rena
 
 COMBINED_TABLE_SQL = combined_table_sql()
 COMBINED_TABLE_CONSERVING_SQL = combined_table_sql(count_once=True, keep_unmatched=True)
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+_BASE = {"base_year": "2015"}
+_FACTS = CLEAN_FACTS_CTE
+_MACRO = MACRO_CTE.replace("{base_year}", "2015")
+_ALL = _with(_FACTS, _MACRO, COMPLETE_METRICS_CTE)
+_LINES_ONLY = "WITH " + CLEAN_FACTS_CTE.split("facts0 AS")[0].rstrip().rstrip(",")
+
+# Line-level problems, as used by the audit and the quarantine.
+_AMOUNT_INVALID = (
+    "({x} IS NOT NULL AND {x} NOT IN ('', 'NA', 'NULL', 'NaN', 'nan') AND NOT regexp_matches(replace({x}, ',', ''), "
+    f"'^{_WS}*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$'))"
+)
+_BLANK = f"({{x}} IS NULL OR {_strip('{x}')} = '')"
+_YEAR_OK = "regexp_matches(y, '^[0-9]+(\\.[0-9]*)?$')"
+
+AUDIT_ESTIMATES_SQL = _with(_FACTS.split("facts0 AS")[0].rstrip().rstrip(","), _MACRO) + f""",
+issues AS (
+  SELECT 'missing_year' AS issue, 'year' AS field, CAST(NULL AS VARCHAR) AS value FROM lines WHERE {_BLANK.format(x='year_text')}
+  UNION ALL SELECT 'invalid_year', 'year', year_text FROM lines WHERE NOT {_BLANK.format(x='year_text')} AND NOT {_YEAR_OK}
+  UNION ALL SELECT 'missing_text', 'theme_cat', NULL FROM lines WHERE {_YEAR_OK} AND {_BLANK.format(x='theme_cat')}
+  UNION ALL SELECT 'missing_text', 'omb_cat', NULL FROM lines WHERE {_YEAR_OK} AND {_BLANK.format(x='omb_cat')}
+  UNION ALL SELECT 'missing_text', 'name', NULL FROM lines WHERE {_YEAR_OK} AND {_BLANK.format(x='name')}
+  UNION ALL SELECT 'invalid_amount', 'corp', corp FROM lines WHERE {_YEAR_OK} AND {_AMOUNT_INVALID.format(x='corp')}
+  UNION ALL SELECT 'invalid_amount', 'indv', indv FROM lines WHERE {_YEAR_OK} AND {_AMOUNT_INVALID.format(x='indv')}
+  UNION ALL SELECT 'invalid_amount', 'total8182', total8182 FROM lines WHERE {_YEAR_OK} AND {_AMOUNT_INVALID.format(x='total8182')}
+),
+detected AS (SELECT arg_min(year, row_id) AS base_year FROM sheet_years WHERE gdp_price_index = 1.0)
+SELECT issue, field, value, count(*) AS n FROM issues GROUP BY ALL
+UNION ALL SELECT 'rebase', 'gdp_price_index', CAST(base_year AS VARCHAR), 1 FROM detected WHERE base_year IS NOT NULL AND base_year <> 2015
+UNION ALL SELECT 'repeated_macro_year', 'year', CAST(year AS VARCHAR), count(*) FROM sheet_years GROUP BY year HAVING count(*) > 1"""
+
+REJECT_LINES_SQL = _LINES_ONLY + f"""
+SELECT * FROM (SELECT row_id, theme_cat, omb_cat, name, year_text AS year, orig_name, corp, indv, total8182,
+       list_sort(list_filter([
+         CASE WHEN {_BLANK.format(x='year_text')} THEN 'missing_year' END,
+         CASE WHEN NOT {_BLANK.format(x='year_text')} AND NOT {_YEAR_OK} THEN 'invalid_year' END,
+         CASE WHEN {_BLANK.format(x='theme_cat')} THEN 'missing_theme_cat' END,
+         CASE WHEN {_BLANK.format(x='omb_cat')} THEN 'missing_omb_cat' END,
+         CASE WHEN {_BLANK.format(x='name')} THEN 'missing_name' END,
+         CASE WHEN {_AMOUNT_INVALID.format(x='corp')} THEN 'invalid_corp' END,
+         CASE WHEN {_AMOUNT_INVALID.format(x='indv')} THEN 'invalid_indv' END,
+         CASE WHEN {_AMOUNT_INVALID.format(x='total8182')} THEN 'invalid_total8182' END
+       ], lambda p: p IS NOT NULL)) AS problems
+FROM lines) WHERE len(problems) > 0"""
+
+LATEST_ESTIMATES_SQL = _with(_FACTS) + """
+SELECT row_id, theme_cat, omb_cat, name, orig_name, year, corp, indv, total8182, total, loaded_at, n_lines
+FROM (SELECT *, row_number() OVER k AS rn, count(*) OVER k AS n_lines FROM facts
+      WINDOW k AS (PARTITION BY theme_cat, omb_cat, name, orig_name, year ORDER BY loaded_at DESC, row_id DESC
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+WHERE rn = 1"""
+
+QUERY_SQL = {
+    "build_complete_table": COMPLETE_TABLE_SQL,
+    "real_cost_core": _ALL + " SELECT row_id, name, year, total_adj, percent_total, percent_gdp, percent_change FROM complete",
+    "complete_table_other_base": complete_table_sql(2009),
+    "complete_table_as_of": complete_table_sql(2015, "loaded_at <= TIMESTAMP '2015-06-30 00:00:00'"),
+    "build_combined_table": COMBINED_TABLE_SQL,
+    "combined_table_conserving": COMBINED_TABLE_CONSERVING_SQL,
+    "clean_estimates": CLEAN_ESTIMATES_SQL,
+    "require_year": _with(_FACTS) + " SELECT row_id, year FROM facts",
+    "derive_total": _with(_FACTS) + " SELECT row_id, year, total FROM facts",
+    "normalize_labels": _LINES_ONLY + f" SELECT row_id, {_label('theme_cat')} AS theme_cat, {_label('omb_cat')} AS omb_cat, "
+    f"{_label('name')} AS name, {_label('orig_name')} AS orig_name FROM lines",
+    "strip_qualifiers": _LINES_ONLY + f" SELECT row_id, replace({_label('name')}, ' (Normal Tax Method)', '') AS series_name FROM lines",
+    "parse_amounts": _LINES_ONLY + f" SELECT row_id, {_number('corp')} AS corp, {_number('indv')} AS indv, "
+    f"{_number('total8182')} AS total8182 FROM lines",
+    "scale_units": _LINES_ONLY + f" SELECT row_id, {_number('corp')} * 1000000.0 AS corp, {_number('indv')} * 1000000.0 AS indv, "
+    f"{_number('total8182')} * 1000000.0 AS total8182 FROM lines",
+    "extract_year": _with(_MACRO) + " SELECT row_id, year FROM sheet",
+    "read_macro_sheet": _with(_MACRO) + " SELECT row_id, year, gdp, gdp_price_index FROM sheet_years",
+    "detect_base_year": _with(_MACRO) + " SELECT (SELECT arg_min(year, row_id) FROM sheet_years WHERE gdp_price_index = 1.0) AS base_year",
+    "rebase_index": _with(_MACRO) + " SELECT row_id, year, gdp_price_index FROM deflators",
+    "prepare_deflators": _with(_MACRO) + " SELECT row_id, year, gdp, gdp_price_index FROM deflators",
+    "attach_macro": _ALL + " SELECT row_id, year, gdp, gdp_price_index FROM enriched",
+    "deflate": _ALL + " SELECT row_id, year, corp_adj, indv_adj, total_adj FROM enriched",
+    "year_totals": _ALL + " SELECT year, year_total, year_corp, year_indv FROM yt",
+    "category_totals": _ALL + " SELECT year, 'theme_cat' AS category_kind, theme_cat AS category, theme_cat_total AS category_total FROM tt"
+    " UNION ALL SELECT year, 'omb_cat', omb_cat, omb_cat_total FROM ot",
+    "attach_totals": _ALL + " SELECT e.row_id, yt.year_total, yt.year_corp, yt.year_indv, tt.theme_cat_total, ot.omb_cat_total"
+    " FROM enriched e JOIN yt USING (year) JOIN tt ON tt.year = e.year AND tt.theme_cat = e.theme_cat"
+    " JOIN ot ON ot.year = e.year AND ot.omb_cat = e.omb_cat",
+    "share_of_year": _ALL + " SELECT row_id, percent_total, percent_corp, percent_indv FROM metrics",
+    "share_of_category": _ALL + " SELECT row_id, percent_theme_cat, percent_omb_cat FROM metrics",
+    "share_of_gdp": _ALL + " SELECT row_id, percent_gdp FROM metrics",
+    "year_over_year": _ALL + " SELECT row_id, percent_change FROM metrics",
+    "round_amounts": _ALL + " SELECT row_id, corp_adj, indv_adj, total_adj FROM complete",
+    "round_percents": _ALL + " SELECT row_id, percent_corp, percent_indv, percent_total, percent_theme_cat, percent_omb_cat,"
+    " percent_gdp, percent_change FROM complete",
+    "publisher_category_shares": _ALL + " SELECT row_id, theme_cat, year, name, percent_theme_cat FROM complete",
+    "select_matching": _with(_FACTS) + " SELECT row_id, name FROM facts WHERE contains(name, 'Capital Gains')",
+    "exclude_matching": _with(_FACTS) + " SELECT row_id, name FROM facts WHERE contains(name, 'Capital Gains')"
+    " AND NOT contains(name, 'Death') AND NOT contains(name, 'Home') AND NOT contains(name, 'Gift')",
+    "bucket_members": _ALL + "," + ROUTING_CTE + " SELECT row_id, bucket_label, arm FROM members",
+    "unclaimed_rows": _ALL + "," + ROUTING_CTE + " SELECT row_id, name FROM complete WHERE row_id NOT IN (SELECT row_id FROM claim)",
+    "repeated_lines": "SELECT min(row_id) AS first_row_id, name, year, count(*) AS n FROM estimate_rows"
+    " GROUP BY theme_cat, omb_cat, name, year, orig_name, corp, indv, total8182, loaded_at HAVING count(*) >= 2",
+    "latest_estimates": LATEST_ESTIMATES_SQL,
+    "audit_estimates": AUDIT_ESTIMATES_SQL,
+    "reject_lines": REJECT_LINES_SQL,
+    "arrival_by_year": _with(_FACTS) + " SELECT year, count(*) AS n_lines, min(loaded_at) AS first_loaded_at,"
+    " max(loaded_at) AS last_loaded_at,"
+    " CAST(floor(epoch_us(max(loaded_at) - make_timestamp(year + 1, 1, 1, 0, 0, 0)) / 86400000000) AS BIGINT)"
+    " AS max_delay_days FROM facts GROUP BY year",
+    "series_history": _ALL + " SELECT name, min(year) AS first_year, max(year) AS last_year, count(DISTINCT year) AS n_years,"
+    " count(*) AS n_facts, max(year) - min(year) + 1 - count(DISTINCT year) AS missing_years,"
+    " CAST(sum(total_adj) AS DECIMAL(38,0)) AS total_adj_sum FROM complete GROUP BY name",
+    "duplicate_series_years": _with(_FACTS) + " SELECT name, year, count(*) AS n_rows, min(row_id) AS first_row_id,"
+    " count(DISTINCT total) AS n_distinct_totals,"
+    " count(DISTINCT (theme_cat, omb_cat, corp, indv, total8182, total)) = 1 AS identical"
+    " FROM facts GROUP BY name, year HAVING count(*) >= 2",
+    "series_year_gaps": _with(_FACTS) + ", spans AS (SELECT name, min(year) AS first_year, max(year) AS last_year FROM facts GROUP BY name)"
+    " SELECT s.name, g.missing_year, s.first_year, s.last_year FROM spans s,"
+    " LATERAL (SELECT unnest(range(s.first_year + 1, s.last_year)) AS missing_year) g"
+    " WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.name = s.name AND f.year = g.missing_year)",
+}
+
+QUERY_SQL["complete_table_latest"] = (
+    COMPLETE_TABLE_SQL.replace(
+        "facts AS (\n  SELECT *, CASE",
+        "facts_all AS (\n  SELECT *, CASE",
+    ).replace(
+        "\nenriched AS (",
+        "\nfacts AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY theme_cat, omb_cat, name, orig_name, year"
+        " ORDER BY loaded_at DESC, row_id DESC) AS rn FROM facts_all) WHERE rn = 1),\nenriched AS (",
+    )
+)
+
+# Streamed versions must end equal to the batch tables.
+QUERY_SQL["complete_table_incremental"] = QUERY_SQL["build_complete_table"]
+QUERY_SQL["combined_table_incremental"] = QUERY_SQL["build_combined_table"]
+QUERY_SQL["upsert_estimates"] = QUERY_SQL["latest_estimates"]
+QUERY_SQL["year_totals_stream"] = QUERY_SQL["year_totals"]
+QUERY_SQL["audit_stream"] = QUERY_SQL["audit_estimates"]
