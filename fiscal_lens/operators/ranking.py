@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscal_lens.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
 
@@ -16,8 +18,12 @@ def global_position(df: DataFrame, order_cols: list[str], name: str = "position"
     carries both the partition index and the row's index inside it, so only
     one count per partition is aggregated; a running sum over those few
     counts gives each partition's offset, broadcast back to the rows.
+
+    The numbered rows are written once and both the counts and the join read
+    that copy: computed twice, the range boundaries (sampled from an input
+    whose order varies between runs) and so the ids could differ.
     """
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mono", F.monotonically_increasing_id())

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscal_lens.functions import percent, round_half_down
+from fiscal_lens.operators.ranking import global_position
+from fiscal_lens.session import small_side
 from fiscal_lens.sources.rules import BucketArm
 
 
@@ -254,3 +256,85 @@ def approx_distinct_series(complete: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_facts"),
         F.greatest(F.approx_count_distinct("name", rsd), F.lit(1)).cast("bigint").alias("n_series"),
     )
+
+
+def line_item_years(complete: DataFrame) -> DataFrame:
+    """One row per cleaned name and year: nominal and real sums and the
+    year's price index. Aggregated map-side first, so a name with a third of
+    all facts is combined inside each task before the shuffle."""
+    return complete.groupBy("name", "year").agg(
+        F.sum("total").alias("total"),
+        F.sum("total_adj").cast("decimal(38,0)").alias("total_adj"),
+        F.max("gdp_price_index").alias("gdp_price_index"),
+    )
+
+
+def rank_movement(complete: DataFrame, row_limit: int = 2_000_000) -> DataFrame:
+    """Each line item's rank by real cost within its year and the move since
+    the year before.
+
+    Rank 1 is the costliest name of the year (ties by name in byte order).
+    ``rank_change`` is ``prior_rank - rank``: positive when the item rose,
+    null when it had no real cost the year before. Ranks are positions in a
+    range-partitioned global sort minus each year's first position, so no
+    task holds a whole year of names; only the per-year offsets (one row per
+    year) are broadcast, behind a size check.
+    """
+    yearly = (
+        line_item_years(complete.where(F.col("total_adj").isNotNull()))
+        .select("name", "year", "total_adj")
+        .withColumn("_desc", -F.col("total_adj"))
+    )
+    placed = global_position(yearly, ["year", "_desc", "name"], "_pos")
+    firsts = placed.groupBy("year").agg(F.min("_pos").alias("_first"))
+    ranked = placed.join(small_side(firsts, row_limit), "year").select(
+        "name", "year", "total_adj", (F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("rank")
+    )
+    prior = ranked.select(
+        "name", (F.col("year") + 1).alias("year"), F.col("rank").alias("prior_rank")
+    )
+    return ranked.join(prior, ["name", "year"], "left").select(
+        "year",
+        "name",
+        "total_adj",
+        "rank",
+        "prior_rank",
+        (F.col("prior_rank") - F.col("rank")).alias("rank_change"),
+    )
+
+
+def real_cost_decomposition(complete: DataFrame) -> DataFrame:
+    """Split each line item's nominal change on the year before into a real
+    part and a price part.
+
+    With nominal cost ``N``, price index ``P`` and real cost ``R = N / P``
+    (base-year dollars, before rounding) for a name in years ``t-1`` and
+    ``t``: ``N_t - N_t-1 = (R_t - R_t-1) * P_t-1 + R_t * (P_t - P_t-1)``.
+    The first term is the change in volume at last year's prices, the second
+    the effect of this year's prices; they add up to the nominal change.
+    Years without a nominal cost or an index, on either side, give nulls.
+    """
+    yearly = line_item_years(complete).select(
+        "name",
+        "year",
+        F.col("total").alias("nominal"),
+        "gdp_price_index",
+        F.try_divide(F.col("total"), F.col("gdp_price_index")).alias("real"),
+    )
+    prior = yearly.select(
+        "name",
+        (F.col("year") + 1).alias("year"),
+        F.col("nominal").alias("prior_nominal"),
+        F.col("gdp_price_index").alias("prior_index"),
+        F.col("real").alias("prior_real"),
+    )
+    joined = yearly.join(prior, ["name", "year"], "inner")
+    return joined.select(
+        "name",
+        "year",
+        "nominal",
+        "prior_nominal",
+        (F.col("nominal") - F.col("prior_nominal")).alias("nominal_change"),
+        ((F.col("real") - F.col("prior_real")) * F.col("prior_index")).alias("real_part"),
+        (F.col("real") * (F.col("gdp_price_index") - F.col("prior_index"))).alias("price_part"),
+    )

@@ -390,3 +390,11 @@ def approx_cost_percentiles(spark, folder):
 
 def approx_distinct_series(spark, folder):
     return reports.approx_distinct_series(build_complete_table(spark, folder))
+
+
+def rank_movement(spark, folder):
+    return reports.rank_movement(build_complete_table(spark, folder), DEFAULT.broadcast_row_limit)
+
+
+def real_cost_decomposition(spark, folder):
+    return reports.real_cost_decomposition(build_complete_table(spark, folder))

@@ -386,6 +386,21 @@ QUERY_SQL["complete_table_latest"] = (
 )
 
 # Streamed versions must end equal to the batch tables.
+QUERY_SQL["rank_movement"] = (
+    _ALL
+    + """,
+yearly AS (
+  SELECT name, year, CAST(sum(total_adj) AS DECIMAL(38,0)) AS total_adj
+  FROM complete WHERE total_adj IS NOT NULL GROUP BY name, year
+),
+ranked AS (
+  SELECT name, year, total_adj,
+         row_number() OVER (PARTITION BY year ORDER BY total_adj DESC, name) AS rank
+  FROM yearly
+)
+SELECT r.year, r.name, r.total_adj, r.rank, p.rank AS prior_rank, p.rank - r.rank AS rank_change
+FROM ranked r LEFT JOIN ranked p ON p.name = r.name AND p.year = r.year - 1"""
+)
 QUERY_SQL["complete_table_incremental"] = QUERY_SQL["build_complete_table"]
 QUERY_SQL["combined_table_incremental"] = QUERY_SQL["build_combined_table"]
 QUERY_SQL["upsert_estimates"] = QUERY_SQL["latest_estimates"]

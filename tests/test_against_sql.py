@@ -38,6 +38,7 @@ CHECKED = [
     "series_year_gaps",
     "duplicate_series_years",
     "arrival_by_year",
+    "rank_movement",
 ]
 
 
