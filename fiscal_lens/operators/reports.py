@@ -338,3 +338,27 @@ def real_cost_decomposition(complete: DataFrame) -> DataFrame:
         ((F.col("real") - F.col("prior_real")) * F.col("prior_index")).alias("real_part"),
         (F.col("real") * (F.col("gdp_price_index") - F.col("prior_index"))).alias("price_part"),
     )
+
+
+def category_gdp_trend(complete: DataFrame) -> DataFrame:
+    """Per omb_cat and year: nominal cost, GDP, the cost as a percentage of
+    GDP (hundredths, ties toward zero) and its change in percentage points
+    on the same category's previous year.
+
+    The aggregate holds one row per category and year, so the per-category
+    window over it is bounded by the calendar, not by the number of facts.
+    Years without GDP give a null share and a null change.
+    """
+    agg = complete.groupBy("omb_cat", "year").agg(
+        F.sum("total").alias("total"), F.max("gdp").alias("gdp")
+    )
+    share = agg.withColumn("percent_gdp", round_half_down(percent(F.col("total"), F.col("gdp")), 2))
+    w = Window.partitionBy("omb_cat").orderBy("year").rangeBetween(-1, -1)
+    return share.withColumn("_prior", F.first("percent_gdp").over(w)).select(
+        "omb_cat",
+        "year",
+        "total",
+        "gdp",
+        "percent_gdp",
+        (F.col("percent_gdp") - F.col("_prior")).cast("decimal(38,2)").alias("change_points"),
+    )

@@ -398,3 +398,7 @@ def rank_movement(spark, folder):
 
 def real_cost_decomposition(spark, folder):
     return reports.real_cost_decomposition(build_complete_table(spark, folder))
+
+
+def category_gdp_trend(spark, folder):
+    return reports.category_gdp_trend(build_complete_table(spark, folder))

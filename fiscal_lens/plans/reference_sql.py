@@ -401,6 +401,18 @@ ranked AS (
 SELECT r.year, r.name, r.total_adj, r.rank, p.rank AS prior_rank, p.rank - r.rank AS rank_change
 FROM ranked r LEFT JOIN ranked p ON p.name = r.name AND p.year = r.year - 1"""
 )
+QUERY_SQL["category_gdp_trend"] = (
+    _ALL
+    + f""",
+cat_years AS (
+  SELECT omb_cat, year, sum(total) AS total, max(gdp) AS gdp,
+         {_rounded(_pct('sum(total)', 'max(gdp)'), 2)} AS percent_gdp
+  FROM complete GROUP BY omb_cat, year
+)
+SELECT c.omb_cat, c.year, c.total, c.gdp, c.percent_gdp,
+       CAST(c.percent_gdp - p.percent_gdp AS DECIMAL(38,2)) AS change_points
+FROM cat_years c LEFT JOIN cat_years p ON p.omb_cat = c.omb_cat AND p.year = c.year - 1"""
+)
 QUERY_SQL["complete_table_incremental"] = QUERY_SQL["build_complete_table"]
 QUERY_SQL["combined_table_incremental"] = QUERY_SQL["build_combined_table"]
 QUERY_SQL["upsert_estimates"] = QUERY_SQL["latest_estimates"]

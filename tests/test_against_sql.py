@@ -39,6 +39,7 @@ CHECKED = [
     "duplicate_series_years",
     "arrival_by_year",
     "rank_movement",
+    "category_gdp_trend",
 ]
 
 
