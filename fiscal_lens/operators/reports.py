@@ -269,7 +269,7 @@ def line_item_years(complete: DataFrame) -> DataFrame:
     )
 
 
-def rank_movement(complete: DataFrame, row_limit: int = 2_000_000) -> DataFrame:
+def rank_movement(complete: DataFrame, row_limit: int = 1_000_000) -> DataFrame:
     """Each line item's rank by real cost within its year and the move since
     the year before.
 
