@@ -178,3 +178,27 @@ def display_name(c: Column, renames: tuple[Rename, ...]) -> Column:
 
 def apply_display_names(df: DataFrame, renames: tuple[Rename, ...], col: str = "name", out: str | None = None) -> DataFrame:
     return df.withColumn(out or col, display_name(F.col(col), renames))
+
+
+def bucket_member_detail(
+    routed: DataFrame, count_once: bool = False, keep_unmatched: bool = False
+) -> DataFrame:
+    """The parts of every bucket row: one row per claimed fact and matching
+    arm, with the member's own name, nominal and rounded real cost, and
+    ``counted`` telling whether it enters the bucket's sums (members of years
+    without a macro row are left out unless ``keep_unmatched``). Summing the
+    counted members per bucket and year gives the combined table's bucket
+    totals."""
+    members = bucket_members(routed, count_once=count_once)
+    has_macro = F.col("gdp").isNotNull() & F.col("gdp_price_index").isNotNull()
+    counted = F.lit(True) if keep_unmatched else has_macro
+    return members.select(
+        "bucket_label",
+        "year",
+        "arm",
+        "row_id",
+        F.col("name").alias("member_name"),
+        "total",
+        "total_adj",
+        counted.alias("counted"),
+    )

@@ -402,3 +402,7 @@ def real_cost_decomposition(spark, folder):
 
 def category_gdp_trend(spark, folder):
     return reports.category_gdp_trend(build_complete_table(spark, folder))
+
+
+def bucket_member_detail(spark, folder):
+    return regroup.bucket_member_detail(_run(spark, folder).routed)

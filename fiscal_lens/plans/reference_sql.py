@@ -413,6 +413,14 @@ SELECT c.omb_cat, c.year, c.total, c.gdp, c.percent_gdp,
        CAST(c.percent_gdp - p.percent_gdp AS DECIMAL(38,2)) AS change_points
 FROM cat_years c LEFT JOIN cat_years p ON p.omb_cat = c.omb_cat AND p.year = c.year - 1"""
 )
+QUERY_SQL["bucket_member_detail"] = (
+    _ALL
+    + ","
+    + ROUTING_CTE
+    + """ SELECT m.bucket_label, c.year, m.arm, m.row_id, c.name AS member_name, c.total, c.total_adj,
+       (c.gdp IS NOT NULL AND c.gdp_price_index IS NOT NULL) AS counted
+FROM members m JOIN complete c USING (row_id)"""
+)
 QUERY_SQL["complete_table_incremental"] = QUERY_SQL["build_complete_table"]
 QUERY_SQL["combined_table_incremental"] = QUERY_SQL["build_combined_table"]
 QUERY_SQL["upsert_estimates"] = QUERY_SQL["latest_estimates"]

@@ -40,6 +40,7 @@ CHECKED = [
     "arrival_by_year",
     "rank_movement",
     "category_gdp_trend",
+    "bucket_member_detail",
 ]
 
 
