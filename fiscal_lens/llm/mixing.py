@@ -19,7 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscal_lens.llm.text import n_words, written
+from fiscal_lens.llm.text import n_words
+from fiscal_lens.session import materialize
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -138,11 +139,11 @@ def mix(
     target come along.
     """
     n_rows, total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    targets = written(source_targets(sized, weights, max_repeats))
+    targets = materialize(source_targets(sized, weights, max_repeats))
     n_sources = max(1, targets.count())
-    slots = written(schedule(targets, -(-total // block_words), n_sources))
+    slots = materialize(schedule(targets, -(-total // block_words), n_sources))
     counts = slots.groupBy("source_id").agg(F.count(F.lit(1)).alias("n_blocks"))
-    plan = written(
+    plan = materialize(
         targets.join(counts, "source_id", "left").withColumn("quota", F.round("target").cast("long"))
     )
     shuffled = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select(
@@ -190,7 +191,7 @@ def words_taken(sized: DataFrame, **settings) -> DataFrame:
 
 def mixing_digest(docs: DataFrame) -> DataFrame:
     """What the mix takes from each document, beside its source's size and target."""
-    sized = written(
+    sized = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             F.col("doc_id").alias("key"),
@@ -209,7 +210,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """docs as often as the mix takes them, whole: the document at which a source's
     target ends is not cut. Documents of which nothing is taken leave."""
     doc = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
-    numbered = written(docs.select(doc, F.monotonically_increasing_id().alias("row")))
+    numbered = materialize(docs.select(doc, F.monotonically_increasing_id().alias("row")))
     sized = numbered.select("row", F.col("doc.doc_id").alias("key"), "doc.source", n_words(F.col("doc.text")).alias("size"))
-    copies = words_taken(written(sized)).where("taken > 0").select("row", F.ceil(F.col("taken") / F.col("size")).alias("n"))
+    copies = words_taken(materialize(sized)).where("taken > 0").select("row", F.ceil(F.col("taken") / F.col("size")).alias("n"))
     return numbered.join(copies, "row").select("doc", F.explode(F.array_repeat("row", F.col("n").cast("int")))).select("doc.*")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fiscal_lens.llm.text import columns_of
+from fiscal_lens.llm.text import slices
 
 # Labelled texts per class in the sample, latent directions, neighbours that vote.
 PER_CLASS = 2000
@@ -118,16 +118,21 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = PER_C
     chosen = classes[0].union(classes[1])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in columns_of(batches):
-            rows = [term_counts(t).tobytes() for t in batch.column("text").to_pylist()]
+        for batch in slices(batches):
+            rows = [np.minimum(term_counts(t), 65535).astype(np.uint16).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], ["quality", "terms"])
 
     rows = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        # One text per id, so that the sample stays bounded when ids repeat.
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
+        .select(F.col("quality").cast("int"), "text")
         .mapInArrow(counted, "quality int, terms binary").collect()
-    )
+    )
     rows.sort(key=lambda r: (r.quality, bytes(r.terms)))
-    counts = np.frombuffer(b"".join(bytes(r.terms) for r in rows), np.float32).reshape(len(rows), TERMS)
+    counts = np.frombuffer(b"".join(bytes(r.terms) for r in rows), np.uint16).reshape(len(rows), TERMS).astype(np.float32)
     return NeighbourModel.fit(counts, np.array([r.quality for r in rows])) if rows else NeighbourModel(*[counts] * 4)
 
 
@@ -137,7 +142,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, score_col: str = "scor
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in columns_of(batches):
+        for batch in slices(batches):
             scores = []
             for start in range(0, batch.num_rows, block):
                 texts = batch.column(at).slice(start, block).to_pylist()
@@ -158,8 +163,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of docs that the classifier accepts, columns as they were."""
-    model = fit_quality_model(docs, labels)
-    scored = score_quality(docs, model, "_quality_score")
+def good_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of docs that the classifier accepts, columns as they were; it
+    learns from the texts in ``labelled``."""
+    scored = score_quality(docs, fit_quality_model(labelled, labels), "_quality_score")
     return scored.where(F.col("_quality_score") >= THRESHOLD).drop("_quality_score")

@@ -1,23 +1,20 @@
-"""What the text operators share: how a text is cut into words, and where
-intermediate tables are written."""
+"""What the text operators share: words, and hashes of runs of words or bytes."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The six ASCII white-space characters; words are the runs between them.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-
-
-def lower_ascii(text: Column) -> Column:
-    """A-Z in lower case; every other letter as it is."""
-    return F.translate(text, UPPER, UPPER.lower())
+# The token after the last word of a text; no word is empty.
+END = ""
 
 
 def words(text: Column) -> Column:
@@ -38,33 +35,52 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def byte_words(text: str | None) -> list[bytes]:
-    """The words of a text as UTF-8 bytes, A-Z in lower case. On bytes, lower()
-    and split() know ASCII only, as the column functions above do."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
-
-
-def columns_of(batches: Iterator[pa.RecordBatch], max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about max_bytes, so that a batch of very long
-    texts is not turned into Python objects all at once."""
+    texts is not unpacked all at once."""
     for batch in batches:
         step = max(1, min(batch.num_rows, int(batch.num_rows * max_bytes / max(1, batch.nbytes))))
         for at in range(0, batch.num_rows, step):
             yield batch.slice(at, step)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder under the session's checkpoint folder, which all executors see."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{base.rstrip('/')}/llm-{uuid.uuid4().hex}"
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts with A-Z in lower case, each text followed by END,
+    and the number of words per text, END included."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # A trailing space makes the split end in an empty word; an empty text is one by itself.
+    ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+    found = pc.ascii_split_whitespace(ended)
+    return found.flatten(), pc.list_value_length(found).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def hashed(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash per word; each distinct word is hashed once."""
+    encoded = pc.dictionary_encode(words)
+    distinct = pd.util.hash_array(encoded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return distinct[encoded.indices.to_numpy(zero_copy_only=False)] if len(words) else np.zeros(0, np.uint64)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """The same hashes with all bits stirred, so that their order is random."""
+    x = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+class Runs:
+    """Karp-Rabin hashes of the runs of any length in a sequence of numbers."""
+
+    BASE = 0x9E3779B97F4A7C15
+    INVERSE = pow(BASE, -1, 1 << 64)
 
+    def __init__(self, values: np.ndarray):
+        n = len(values)
+        powers = np.cumprod(np.full(n, self.BASE, np.uint64))
+        self.n, self.sums = n, np.concatenate(([np.uint64(0)], np.cumsum(values * powers, dtype=np.uint64)))
+        self.undo = np.cumprod(np.full(n, self.INVERSE, np.uint64))
 
-def written(df: DataFrame) -> DataFrame:
-    """The rows of df, written once as Parquet in the shared folder and read
-    again: later steps see one fixed set of rows, and a lost executor costs no
-    recomputation of what came before."""
-    path = shared_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    def of(self, length: int) -> np.ndarray:
+        """The hash of each run of that length, by its start."""
+        n = max(0, self.n - length + 1)
+        return (self.sums[length : length + n] - self.sums[:n]) * self.undo[:n]
