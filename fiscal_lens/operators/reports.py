@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fiscal_lens.functions import percent, round_half_down
 from fiscal_lens.operators.ranking import global_position
-from fiscal_lens.session import small_side
 from fiscal_lens.sources.rules import BucketArm
 
 
@@ -287,7 +286,7 @@ def rank_movement(complete: DataFrame, row_limit: int = 1_000_000) -> DataFrame:
     )
     placed = global_position(yearly, ["year", "_desc", "name"], "_pos")
     firsts = placed.groupBy("year").agg(F.min("_pos").alias("_first"))
-    ranked = placed.join(small_side(firsts, row_limit), "year").select(
+    ranked = placed.join(firsts, "year").select(
         "name", "year", "total_adj", (F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("rank")
     )
     prior = ranked.select(

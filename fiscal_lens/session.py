@@ -1,13 +1,13 @@
-"""Session helpers: where to cut lineage, and size-checked broadcasts."""
+"""Session helpers: where intermediate tables go, and when they leave."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -25,30 +25,50 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
+    elif sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fiscal-lens-ckpt-"))
     else:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running the jobs")
     return sc.getCheckpointDir()
 
 
+# Per open ``intermediates`` block: the folders written inside it.
+_open: list[list[str]] = []
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage: write it as a Parquet table in
     a new folder under the shared checkpoint folder and read it back.
 
-    Used for intermediate results that several later steps read (enriched
-    facts, denominators): they are not recomputed per use, later scans prune
-    columns and push filters down, and a lost executor does not send the job
-    back to the raw scan.
+    Used for intermediate results that several later steps read: they are not
+    recomputed per use, later scans prune columns and push filters down, and a
+    lost executor does not send the job back to the raw scan. The table is
+    deleted when the ``intermediates`` block around the call ends, else when
+    the application does.
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    fs, where = _file_system(spark, path)
+    fs.deleteOnExit(where)
+    if _open:
+        _open[-1].append(path)
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, row_limit: int) -> DataFrame:
-    """Broadcast hint for a materialized lookup table with at most
-    ``row_limit`` rows; larger tables are joined by shuffle instead."""
-    n = df.count()
-    return F.broadcast(df) if n <= row_limit else df
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside this block at its
+    end. For jobs that have stored their results by then."""
+    _open.append([])
+    try:
+        yield
+    finally:
+        for path in _open.pop():
+            fs, where = _file_system(spark, path)
+            fs.delete(where, True)
