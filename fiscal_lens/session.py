@@ -41,22 +41,23 @@ def _file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """Compute ``df`` once and cut its lineage: write it as a Parquet table in
     a new folder under the shared checkpoint folder and read it back.
 
     Used for intermediate results that several later steps read: they are not
     recomputed per use, later scans prune columns and push filters down, and a
     lost executor does not send the job back to the raw scan. The table is
-    deleted when the ``intermediates`` block around the call ends, else when
-    the application does.
+    deleted when the ``intermediates`` block around the call ends (with
+    ``keep``, the next block further out), else when the application does.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     fs, where = _file_system(spark, path)
     fs.deleteOnExit(where)
-    if _open:
-        _open[-1].append(path)
+    blocks = _open[:-1] if keep else _open
+    if blocks:
+        blocks[-1].append(path)
     df.write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
