@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fiscal_lens.llm import decontamination, html_text, language_model, licenses, mixing
 from fiscal_lens.llm import near_duplicates as duplicates
-from fiscal_lens.llm import quality_model, quality_rules, sharding
+from fiscal_lens.llm import quality_model, quality_rules, repeated_passages, sharding
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +42,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without long passages that occur elsewhere."""
+    return repeated_passages.repeats_report(table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of sources takes from each document."""
     return mixing.mixing_digest(table(spark, folder, "documents"))
