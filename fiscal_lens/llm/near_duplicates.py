@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscal_lens.llm.text import Runs, hashed, mixed, slices, words_of
-from fiscal_lens.session import materialize
+from fiscal_lens.session import intermediates, materialize
 
 WORDS = 5
 # Two sets are linked if 100 * intersection >= PERCENT * union.
@@ -240,9 +240,8 @@ def held_against(queries: DataFrame, sets: DataFrame) -> DataFrame:
     return links
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id (smallest doc_id connected) and kept (its own component's name)."""
-    found = materialize(sketches(docs))
+def grouped(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """key and component_id of all sets; ``found`` are the stored sketches of docs."""
     sets = materialize(
         found.where("key IS NOT NULL")
         .groupBy("key")
@@ -271,11 +270,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = sets.join(labels, "key", "left").select("key", "doc_id", F.coalesce("component", "key").alias("component"))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(names, "component").select("key", "component_id")
-    component_id = F.coalesce("component_id", "doc_id")
-    return found.join(named, "key", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
-    )
+    return placed.join(names, "component").select("key", "component_id")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id (smallest doc_id connected) and kept (its own component's name)."""
+    with intermediates(docs.sparkSession):
+        found = materialize(sketches(docs))
+        named = grouped(docs, found)
+        component_id = F.coalesce("component_id", "doc_id")
+        result = found.join(named, "key", "left").select(
+            "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
+        )
+        return materialize(result, keep=True)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
