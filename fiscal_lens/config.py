@@ -8,7 +8,7 @@ a variant of the same series.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,6 @@ class RunConfig:
     # A regrouping option: keep bucket members of years without a macro row
     # (the published table drops them).
     keep_unmatched: bool = False
-    # Lookup tables with at most this many rows are broadcast to every task;
-    # larger ones are joined by shuffle (with adaptive skew handling). The
-    # lookups are narrow (a year, a label and a few numbers, about 100 bytes
-    # a row), so the limit keeps a broadcast near 100 MB.
-    broadcast_row_limit: int = 1_000_000
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "RunConfig":
         return replace(self, **changes)

@@ -7,8 +7,8 @@ rounds to ``0.01``, ``0.025`` slightly above and rounds to ``0.03``. Spark's
 ``round`` is half-up and ``bround`` half-even, and both work on a decimal
 conversion that loses the binary tail, so neither fits.
 
-For ``m = 10 ** places`` the product ``|x| * m`` is rounded by the FPU; its
-exact rounding error is recovered with Dekker's splitting (T. J. Dekker, "A
+The whole part and the fraction of a double are exact. For ``m = 10 ** places``
+the product ``fraction * m`` is rounded by the FPU; its exact rounding error is recovered with Dekker's splitting (T. J. Dekker, "A
 floating-point technique for extending the available precision", 1971), which
 tells on which side of the half the exact product lies. Everything is plain
 double arithmetic, so it stays inside whole-stage codegen.
@@ -16,76 +16,67 @@ double arithmetic, so it stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPLITTER = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
-_EXACT_LIMIT = 4503599627370496.0  # 2**52: above it every double is whole
+_WHOLE = 9007199254740992.0  # 2**53: from here on every double is whole and needs no rounding
+
+
+def _decimal(x: Column, whole: Column, part: Column, places: int) -> Column:
+    """The rounded value from its whole part and the rounded fraction, in units of the last place."""
+    units = whole * F.lit(10**places) + part
+    value = F.when(x < F.lit(0.0), -units).otherwise(units).cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))
+    target = f"decimal(38,{places})"
+    return F.when(F.abs(x) >= F.lit(_WHOLE), x.cast(target)).when(x.isNotNull(), value.cast(target))
+
+
+def _rounded_part(f: Column, p: Column, hi: Column, m: float) -> Column:
+    """p = f * m rounded to a whole number, halves down, by the exact product."""
+    floor = F.floor(p)
+    err = (hi * F.lit(m) - p) + (f - hi) * F.lit(m)
+    over = p - floor
+    # A product rounded up to a whole number or a half may lie just below it.
+    bump = (over > F.lit(0.5)) | ((over == F.lit(0.5)) & (err > F.lit(0.0)))
+    return floor + F.when(bump, F.lit(1)).otherwise(F.lit(0))
 
 
 def round_half_down(x: Column, places: int) -> Column:
     """Round to ``places`` decimals (0 or 2), ties toward zero, as a decimal.
 
     The result type is ``decimal(38, places)``; it is never negative zero.
-    Magnitudes whose scaled value reaches 2**52 are already exact at that
-    precision and are converted directly.
     """
-    scale = float(10**places)
-    a = F.abs(x)
-    p = a * F.lit(scale)
-    whole = F.floor(p)
-    frac = p - whole
-    c = a * F.lit(_SPLITTER)
-    hi = c - (c - a)
-    lo = a - hi
-    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
-    bump = (frac > F.lit(0.5)) | ((frac == F.lit(0.5)) & (err > F.lit(0.0)))
-    units = whole + F.when(bump, F.lit(1)).otherwise(F.lit(0))
-    signed = F.when(x < F.lit(0.0), -units).otherwise(units)
-    target = f"decimal(38,{places})"
-    scaled = (signed.cast("decimal(38,0)") / F.lit(int(scale)).cast("decimal(38,0)")).cast(target)
-    return (
-        F.when(x.isNull(), F.lit(None).cast(target))
-        .when(p >= F.lit(_EXACT_LIMIT), x.cast(target))
-        .otherwise(scaled)
-    )
+    m = float(10**places)
+    whole = F.floor(F.least(F.abs(x), F.lit(_WHOLE)))
+    f = F.least(F.abs(x), F.lit(_WHOLE)) - whole
+    c = f * F.lit(_SPLITTER)
+    return _decimal(x, whole, _rounded_part(f, f * F.lit(m), c - (c - f), m), places)
 
 
 def round_half_down_columns(df, cols, places: int):
     """``round_half_down`` of several columns, as staged projections.
 
-    The helper values (absolute value, scaled value, Dekker split) are each
-    computed once per value in their own projection instead of being repeated
-    inside the rounding expression; the decimal is made from the rounded
-    double ``units / 10**places``, whose shortest decimal form is exact.
+    The helper values (whole part, fraction, scaled fraction, Dekker split) are
+    each computed once per value in their own projection instead of being
+    repeated inside the rounding expression.
     """
-    cols = list(cols)
-    if not cols:
-        return df
     m = float(10**places)
-    target = f"decimal(38,{places})"
+    cols = list(cols)
 
     def h(kind, c):
-        return f"_r{kind}_{c}"
-
-    df = df.withColumns({h("a", c): F.abs(F.col(c)) for c in cols})
-    stage = {h("p", c): F.col(h("a", c)) * F.lit(m) for c in cols}
-    stage.update({h("c", c): F.col(h("a", c)) * F.lit(_SPLITTER) for c in cols})
-    df = df.withColumns(stage)
-    stage = {h("w", c): F.floor(F.col(h("p", c))) for c in cols}
-    stage.update({h("h", c): F.col(h("c", c)) - (F.col(h("c", c)) - F.col(h("a", c))) for c in cols})
-    df = df.withColumns(stage)
-    out = {}
-    for c in cols:
-        a, p, w, hi = (F.col(h(k, c)) for k in "apwh")
-        frac = p - w
-        err = (hi * F.lit(m) - p) + (a - hi) * F.lit(m)
-        bump = (frac > F.lit(0.5)) | ((frac == F.lit(0.5)) & (err > F.lit(0.0)))
-        units = w + F.when(bump, F.lit(1)).otherwise(F.lit(0))
-        signed = F.when(F.col(c) < F.lit(0.0), -units).otherwise(units)
-        out[c] = (
-            F.when(F.col(c).isNull(), F.lit(None).cast(target))
-            .when(p >= F.lit(_EXACT_LIMIT), F.col(c).cast(target))
-            .otherwise((signed / F.lit(m)).cast(target))
-        )
-    return df.withColumns(out).drop(*[h(k, c) for k in "apcwh" for c in cols])
+        return F.col(f"_r{kind}_{c}")
+
+    def stage(df, kind, value):
+        return df.withColumns({f"_r{kind}_{c}": value(c) for c in cols}) if cols else df
+
+    df = stage(df, "a", lambda c: F.least(F.abs(F.col(c)), F.lit(_WHOLE)))
+    df = stage(df, "w", lambda c: F.floor(h("a", c)))
+    df = stage(df, "f", lambda c: h("a", c) - h("w", c))
+    df = stage(df, "c", lambda c: h("f", c) * F.lit(_SPLITTER))
+    df = stage(df, "h", lambda c: h("c", c) - (h("c", c) - h("f", c)))
+    df = stage(df, "p", lambda c: h("f", c) * F.lit(m))
+    df = stage(df, "u", lambda c: _rounded_part(h("f", c), h("p", c), h("h", c), m))
+    out = {c: _decimal(F.col(c), h("w", c), h("u", c), places) for c in cols}
+    return df.withColumns(out).drop(*[f"_r{k}_{c}" for k in "awfchpu" for c in cols]) if cols else df

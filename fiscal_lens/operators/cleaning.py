@@ -85,8 +85,3 @@ def clean_estimates(lines: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
         .transform(lambda d: derive_total(d, config))
     )
     return facts.select(*CLEAN_COLUMNS)
-
-
-def blank_flags(lines: DataFrame) -> DataFrame:
-    """Helper view used by the audit: which raw labels are blank."""
-    return lines.withColumns({f"_blank_{c}": is_blank(F.col(c)) for c in ("theme_cat", "omb_cat", "name")})

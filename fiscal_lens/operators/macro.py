@@ -38,22 +38,19 @@ def detect_base_year(sheet: DataFrame) -> DataFrame:
 
 
 def _base_index(sheet: DataFrame, base_year: int):
-    """Index of the first line of ``base_year`` and the sheet size, in one
-    small job. The sheet is a dimension of one line per year, so the scalar
-    and the count are all that reach the driver."""
+    """Index of the first line of ``base_year``."""
     row = sheet.agg(
         F.min_by(
             F.when(F.col("year") == F.lit(base_year), F.col("gdp_price_index")),
             F.when(F.col("year") == F.lit(base_year), F.col("row_id")),
         ).alias("base_index"),
-        F.count(F.lit(1)).alias("n"),
     ).first()
     index = row["base_index"] if row else None
     if index is None or index == 0.0:
         raise MissingBaseYear(
             f"base year {base_year} has no usable price index on the macro sheet"
         )
-    return float(index), int(row["n"])
+    return float(index)
 
 
 def rebase_index(sheet: DataFrame, base_year: int = 2015) -> DataFrame:
@@ -62,7 +59,7 @@ def rebase_index(sheet: DataFrame, base_year: int = 2015) -> DataFrame:
     Fails with ``MissingBaseYear`` when the base year is absent or its index
     is null or zero.
     """
-    index, _ = _base_index(sheet, base_year)
+    index = _base_index(sheet, base_year)
     return sheet.select(
         "row_id", "year", (F.col("gdp_price_index") / F.lit(index)).alias("gdp_price_index")
     )
@@ -71,16 +68,13 @@ def rebase_index(sheet: DataFrame, base_year: int = 2015) -> DataFrame:
 def prepare_deflators(sheet: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
     """row_id, year, gdp in dollars and the rebased index: the dimension the
     facts join to."""
-    index, n = _base_index(sheet, config.base_year)
-    out = sheet.select(
+    index = _base_index(sheet, config.base_year)
+    return sheet.select(
         "row_id",
         "year",
         (F.col("gdp") * F.lit(config.gdp_factor)).alias("gdp"),
         (F.col("gdp_price_index") / F.lit(index)).alias("gdp_price_index"),
     )
-    # The sheet has one line per fiscal year; a broadcast of it is bounded by
-    # that. Above the limit the join falls back to a shuffle.
-    return F.broadcast(out) if n <= config.broadcast_row_limit else out
 
 
 def attach_macro(facts: DataFrame, deflators: DataFrame) -> DataFrame:

@@ -88,9 +88,6 @@ class FactStats:
     def __init__(self, stats: DataFrame, config: RunConfig = DEFAULT):
         self.table = stats
         self.config = config
-        # One small job sizes every part, so each lookup is broadcast only
-        # when its row count is known to be within the limit.
-        self.sizes = {r["kind"]: r["n"] for r in stats.groupBy("kind").count().withColumnRenamed("count", "n").collect()}
 
     @classmethod
     def of(cls, enriched: DataFrame, config: RunConfig = DEFAULT) -> "FactStats":
@@ -100,8 +97,8 @@ class FactStats:
         return self.table.where(F.col("kind") == F.lit(kind))
 
     def year_totals_lookup(self) -> DataFrame:
-        """Year totals, broadcast when their size allows."""
-        return self._lookup(self.year_totals(), "year")
+        """Year totals. A year has four digits, so they are 10,000 rows at most."""
+        return F.broadcast(self.year_totals())
 
     def year_totals(self) -> DataFrame:
         return self._part("year").select(
@@ -119,24 +116,22 @@ class FactStats:
             F.col("sum_total").alias("category_total"),
         )
 
-    def _lookup(self, df: DataFrame, *kinds: str) -> DataFrame:
-        n = sum(self.sizes.get(k, 0) for k in kinds)
-        return F.broadcast(df) if n <= self.config.broadcast_row_limit else df
+    def _lookup(self, df: DataFrame) -> DataFrame:
+        """A table of its own, so that Spark picks the join by its size."""
+        return materialize(df)
 
     def attach_totals(self, enriched: DataFrame) -> DataFrame:
         """Add year_total, year_corp, year_indv, theme_cat_total, omb_cat_total."""
-        years = self._lookup(self.year_totals(), "year")
+        years = self.year_totals_lookup()
         theme = self._lookup(
             self._part("theme_cat").select(
                 "year", F.col("key").alias("theme_cat"), F.col("sum_total").alias("theme_cat_total")
             ),
-            "theme_cat",
         )
         omb = self._lookup(
             self._part("omb_cat").select(
                 "year", F.col("key").alias("omb_cat"), F.col("sum_total").alias("omb_cat_total")
             ),
-            "omb_cat",
         )
         return (
             enriched.join(years, "year", "left")
@@ -152,7 +147,6 @@ class FactStats:
                 F.col("key").alias("name"),
                 F.col("first_total_adj").alias("prior_total_adj"),
             ),
-            "series",
         )
         return enriched.join(prior, ["year", "name"], "left")
 

@@ -17,7 +17,7 @@ def global_position(df: DataFrame, order_cols: list[str], name: str = "position"
     that follow each other in key order. The monotonically increasing id then
     carries both the partition index and the row's index inside it, so only
     one count per partition is aggregated; a running sum over those few
-    counts gives each partition's offset, broadcast back to the rows.
+    counts gives each partition's offset, joined back to the rows.
 
     The numbered rows are written once and both the counts and the join read
     that copy: computed twice, the range boundaries (sampled from an input
@@ -39,7 +39,7 @@ def global_position(df: DataFrame, order_cols: list[str], name: str = "position"
     )
     local = F.col("_mono") - F.shiftleft(F.col("_part"), _ROW_BITS)
     return (
-        ordered.join(F.broadcast(offsets), "_part")
+        ordered.join(offsets, "_part")
         .withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("bigint"))
         .drop("_part", "_mono", "_offset")
     )

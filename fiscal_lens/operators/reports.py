@@ -79,7 +79,7 @@ def unmatched_fact_years(routed_facts: DataFrame, sheet: DataFrame) -> DataFrame
     """Fact years with no macro line: rows, nominal total, claimed rows."""
     years = sheet.select("year").distinct()
     return (
-        routed_facts.join(F.broadcast(years), "year", "left_anti")
+        routed_facts.join(years, "year", "left_anti")
         .groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -135,7 +135,7 @@ def bucket_claim_summary(routed_facts: DataFrame, rules: tuple[BucketArm, ...],
     base = rules_df.select(
         F.col("rule_id").cast("bigint"), F.col("bucket_label").cast("string"), F.col("arm").cast("int")
     )
-    return base.join(F.broadcast(agg) if len(rules) < 100_000 else agg, "rule_id", "left").select(
+    return base.join(agg, "rule_id", "left").select(
         "rule_id",
         "bucket_label",
         "arm",
@@ -249,11 +249,11 @@ def approx_cost_percentiles(complete: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def approx_distinct_series(complete: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_series(complete: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Per omb_cat and year: exact fact count and approximate distinct names."""
     return complete.groupBy("omb_cat", "year").agg(
         F.count(F.lit(1)).alias("n_facts"),
-        F.greatest(F.approx_count_distinct("name", rsd), F.lit(1)).cast("bigint").alias("n_series"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", F.lit(log2_buckets))).cast("bigint").alias("n_series"),
     )
 
 
@@ -268,7 +268,7 @@ def line_item_years(complete: DataFrame) -> DataFrame:
     )
 
 
-def rank_movement(complete: DataFrame, row_limit: int = 1_000_000) -> DataFrame:
+def rank_movement(complete: DataFrame) -> DataFrame:
     """Each line item's rank by real cost within its year and the move since
     the year before.
 
@@ -276,8 +276,7 @@ def rank_movement(complete: DataFrame, row_limit: int = 1_000_000) -> DataFrame:
     ``rank_change`` is ``prior_rank - rank``: positive when the item rose,
     null when it had no real cost the year before. Ranks are positions in a
     range-partitioned global sort minus each year's first position, so no
-    task holds a whole year of names; only the per-year offsets (one row per
-    year) are broadcast, behind a size check.
+    task holds a whole year of names.
     """
     yearly = (
         line_item_years(complete.where(F.col("total_adj").isNotNull()))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
-from fiscal_lens.functions import round_half_down
+from fiscal_lens.functions.rounding import round_half_down_columns
 from fiscal_lens.functions.text import MISSING_TEXT
 from fiscal_lens.operators.regroup import (
     apply_display_names,
@@ -22,11 +22,10 @@ from fiscal_lens.operators.regroup import (
     bucket_year_over_year,
     relabel_members,
     rollup_buckets,
-    route,
     unclaimed_rows,
 )
 from fiscal_lens.plans.complete import COMPLETE_COLUMNS
-from fiscal_lens.sources.rules import BucketArm, Rename
+from fiscal_lens.sources.rules import Rename
 
 COMBINED_COLUMNS = tuple(c for c in COMPLETE_COLUMNS if c != "orig_name")
 
@@ -40,7 +39,9 @@ def bucket_rows(
     relabeled = relabel_members(bucket_members(routed, count_once=config.count_once))
     rollup = rollup_buckets(relabeled, keep_unmatched=config.keep_unmatched)
     metrics = bucket_year_over_year(bucket_shares(rollup, year_totals))
-    return metrics.select(
+    rounded = round_half_down_columns(metrics, ("corp_adj", "indv_adj", "total_adj"), 0)
+    rounded = round_half_down_columns(rounded, _BUCKET_PERCENTS, 2)
+    return rounded.select(
         F.lit(None).cast("bigint").alias("row_id"),
         F.lit(MISSING_TEXT).alias("omb_cat"),
         "name",
@@ -50,11 +51,15 @@ def bucket_rows(
         "total",
         "gdp",
         "gdp_price_index",
-        *[round_half_down(F.col(c), 0).alias(c) for c in ("corp_adj", "indv_adj", "total_adj")],
-        *[round_half_down(F.col(c), 2).alias(c) for c in ("percent_corp", "percent_gdp", "percent_indv")],
+        "corp_adj",
+        "indv_adj",
+        "total_adj",
+        "percent_corp",
+        "percent_gdp",
+        "percent_indv",
         F.lit(None).cast("decimal(38,2)").alias("percent_omb_cat"),
-        round_half_down(F.col("percent_total"), 2).alias("percent_total"),
-        round_half_down(F.col("percent_change"), 2).alias("percent_change"),
+        "percent_total",
+        "percent_change",
     )
 
 
@@ -65,13 +70,11 @@ def stack_buckets(routed: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def combined_from_complete(
-    complete: DataFrame,
+    routed: DataFrame,
     year_totals: DataFrame,
-    rules: tuple[BucketArm, ...],
     renames: tuple[Rename, ...],
     config: RunConfig = DEFAULT,
 ) -> DataFrame:
-    """Combined table from the rounded complete table and year totals."""
-    routed = route(complete, rules)
+    """Combined table from the routed, rounded complete table and year totals."""
     stacked = stack_buckets(routed, bucket_rows(routed, year_totals, config))
     return apply_display_names(stacked, renames).select(*COMBINED_COLUMNS)

@@ -10,18 +10,12 @@ so the main pass over the facts has no shuffle at all. Only publishing sorts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fiscal_lens.config import DEFAULT, RunConfig
-from fiscal_lens.operators.cleaning import clean_estimates
-from fiscal_lens.operators.macro import attach_macro, prepare_deflators, read_macro_sheet
+from fiscal_lens.operators.macro import attach_macro
 from fiscal_lens.operators.metrics import (
-    FactStats,
-    change_column,
     deflate,
     round_amounts,
     round_percents,
-    share_columns,
 )
 
 # Published columns of the complete table, in order (row_id first, as the key).
@@ -56,36 +50,11 @@ def enrich(facts: DataFrame, deflators: DataFrame) -> DataFrame:
     return deflate(attach_macro(facts, deflators))
 
 
-def complete_metrics(facts: DataFrame, deflators: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    """Unrounded complete table, with theme_cat and every helper column.
-
-    Returns the enriched facts with year/category denominators, unrounded
-    shares (``percent_*``) and ``percent_change``.
-    """
-    enriched = enrich(facts, deflators)
-    stats = FactStats.of(enriched, config)
-    return change_column(share_columns(stats.attach_prior(stats.attach_totals(enriched))))
-
-
 def round_published(metrics: DataFrame) -> DataFrame:
     """Round real dollars and percentages as published."""
     return round_percents(round_amounts(metrics))
 
 
-def complete_from_facts(facts: DataFrame, sheet: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    """Rounded complete table (all helper columns kept) from cleaned facts
-    and the typed macro sheet."""
-    deflators = prepare_deflators(sheet, config)
-    return round_published(complete_metrics(facts, deflators, config))
-
-
-def build_complete_table(lines: DataFrame, macro_lines: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    """Raw estimate lines and raw sheet lines to the published complete table."""
-    facts = clean_estimates(lines, config)
-    sheet = read_macro_sheet(macro_lines)
-    return complete_from_facts(facts, sheet, config).select(*COMPLETE_COLUMNS)
-
-
 def order_series(complete: DataFrame) -> DataFrame:
     """row_id, year, name and the 1-based published position.
 

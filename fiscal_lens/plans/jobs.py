@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
-from fiscal_lens.functions import clean_label, parse_number, parse_year_text
+from fiscal_lens.functions import clean_label, percent
 from fiscal_lens.functions.text import remove_literals
 from fiscal_lens.operators import cleaning, macro, metrics, quality, regroup, reports, revisions
 from fiscal_lens.operators.cleaning import AMOUNT_COLUMNS, LABEL_COLUMNS
 from fiscal_lens.plans import publish
-from fiscal_lens.plans.combined import COMBINED_COLUMNS, bucket_rows, stack_buckets
-from fiscal_lens.plans.complete import COMPLETE_COLUMNS
+from fiscal_lens.plans.combined import COMBINED_COLUMNS, bucket_rows
 from fiscal_lens.plans.complete import order_series as published_order
 from fiscal_lens.plans.run import CostRun
 from fiscal_lens.session import checkpoint_dir
@@ -99,12 +98,22 @@ def prepare_deflators(spark, folder, config: RunConfig = DEFAULT):
     return macro.prepare_deflators(read_macro_sheet(spark, folder), config)
 
 
+def _unstored(spark, folder):
+    """A run whose facts are read once and need no stored copy."""
+    return CostRun(load_inputs(spark, folder), persist_facts=False)
+
+
+def _nominal(spark, folder):
+    """A run over the facts alone, for totals and shares of nominal amounts."""
+    return CostRun(load_inputs(spark, folder), with_macro=False)
+
+
 def attach_macro(spark, folder):
-    return _run(spark, folder).enriched.select("row_id", "year", "gdp", "gdp_price_index")
+    return _unstored(spark, folder).enriched.select("row_id", "year", "gdp", "gdp_price_index")
 
 
 def deflate(spark, folder):
-    return _run(spark, folder).enriched.select("row_id", "year", "corp_adj", "indv_adj", "total_adj")
+    return _unstored(spark, folder).enriched.select("row_id", "year", "corp_adj", "indv_adj", "total_adj")
 
 
 # ---- denominators, shares, change -------------------------------------------
@@ -119,26 +128,26 @@ def year_totals(spark, folder):
 
 
 def category_totals(spark, folder):
-    return _run(spark, folder).stats.category_totals()
+    return _nominal(spark, folder).stats.category_totals()
 
 
 def attach_totals(spark, folder):
-    run = _run(spark, folder)
+    run = _nominal(spark, folder)
     return run.stats.attach_totals(run.enriched).select(
         "row_id", "year_total", "year_corp", "year_indv", "theme_cat_total", "omb_cat_total"
     )
 
 
 def share_of_year(spark, folder):
-    return _run(spark, folder).metrics.select("row_id", "percent_total", "percent_corp", "percent_indv")
+    return _nominal(spark, folder).metrics.select("row_id", "percent_total", "percent_corp", "percent_indv")
 
 
 def share_of_category(spark, folder):
-    return _run(spark, folder).metrics.select("row_id", "percent_theme_cat", "percent_omb_cat")
+    return _nominal(spark, folder).metrics.select("row_id", "percent_theme_cat", "percent_omb_cat")
 
 
 def share_of_gdp(spark, folder):
-    return _run(spark, folder).metrics.select("row_id", "percent_gdp")
+    return _unstored(spark, folder).enriched.select("row_id", percent(F.col("total"), F.col("gdp")).alias("percent_gdp"))
 
 
 def year_over_year(spark, folder):
@@ -146,7 +155,7 @@ def year_over_year(spark, folder):
 
 
 def round_amounts(spark, folder):
-    return _run(spark, folder).complete_wide.select("row_id", *metrics.ADJ_COLUMNS)
+    return metrics.round_amounts(_unstored(spark, folder).enriched).select("row_id", *metrics.ADJ_COLUMNS)
 
 
 def round_percents(spark, folder):
@@ -180,7 +189,9 @@ def complete_table_other_base(spark, folder, base_year: int = 2009):
 
 def complete_table_as_of(spark, folder, cutoff: str = "2015-06-30 00:00:00"):
     inputs = load_inputs(spark, folder)
-    as_of = F.to_timestamp(F.lit(cutoff))
+    # The cutoff is in UTC, whatever the session's time zone.
+    instant = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
+    as_of = F.timestamp_seconds(F.lit(instant.timestamp()))
     lines = inputs.lines.where(F.col("loaded_at") <= as_of)
     return CostRun(inputs, DEFAULT, facts=cleaning.clean_estimates(lines)).complete()
 
@@ -342,7 +353,7 @@ def category_year_summary(spark, folder):
 
 
 def publisher_category_shares(spark, folder):
-    return _run(spark, folder).complete_wide.select("row_id", "theme_cat", "year", "name", "percent_theme_cat")
+    return _nominal(spark, folder).complete_wide.select("row_id", "theme_cat", "year", "name", "percent_theme_cat")
 
 
 def duplicate_series_years(spark, folder):
@@ -393,7 +404,7 @@ def approx_distinct_series(spark, folder):
 
 
 def rank_movement(spark, folder):
-    return reports.rank_movement(build_complete_table(spark, folder), DEFAULT.broadcast_row_limit)
+    return reports.rank_movement(build_complete_table(spark, folder))
 
 
 def real_cost_decomposition(spark, folder):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fiscal_lens.config import DEFAULT, RunConfig
 from fiscal_lens.operators.cleaning import clean_estimates
 from fiscal_lens.operators.macro import prepare_deflators, read_macro_sheet
-from fiscal_lens.operators.metrics import FactStats, change_column, share_columns
+from fiscal_lens.operators.metrics import FactStats, change_column, deflate, share_columns
 from fiscal_lens.operators.regroup import route
 from fiscal_lens.plans.combined import COMBINED_COLUMNS, combined_from_complete
 from fiscal_lens.plans.complete import COMPLETE_COLUMNS, enrich, round_published
@@ -33,7 +33,8 @@ class CostRun:
     ``persist_facts`` (the default) materializes the enriched facts once: the
     denominator aggregation and the main pass both read them, so the string
     cleaning runs once per line, and a lost executor does not send the job
-    back to the raw scan.
+    back to the raw scan. ``with_macro=False`` is for results that need no GDP
+    and no real dollars: the facts then do not depend on the macro sheet.
     """
 
     def __init__(
@@ -43,11 +44,13 @@ class CostRun:
         facts: DataFrame | None = None,
         persist_facts: bool = True,
         deflators: DataFrame | None = None,
+        with_macro: bool = True,
     ):
         self.inputs = inputs
         self.config = config
         self._facts = facts
         self.persist_facts = persist_facts
+        self.with_macro = with_macro
         if deflators is not None:
             self.__dict__["deflators"] = deflators
 
@@ -65,7 +68,11 @@ class CostRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        enriched = enrich(self.facts, self.deflators)
+        if self.with_macro:
+            enriched = enrich(self.facts, self.deflators)
+        else:
+            unknown = F.lit(None).cast("double")
+            enriched = deflate(self.facts.withColumns({"gdp": unknown, "gdp_price_index": unknown}))
         return materialize(enriched) if self.persist_facts else enriched
 
     @cached_property
@@ -107,6 +114,6 @@ class CostRun:
     def combined(self, config: RunConfig | None = None) -> DataFrame:
         cfg = config or self.config
         year_totals = self.stats.year_totals_lookup()
-        return combined_from_complete(self.routed, year_totals, self.rules, self.renames, cfg).select(
+        return combined_from_complete(self.routed, year_totals, self.renames, cfg).select(
             *COMBINED_COLUMNS
         )

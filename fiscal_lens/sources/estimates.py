@@ -67,37 +67,25 @@ def with_file_order(df: DataFrame) -> DataFrame:
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_start")
     )
     return (
-        tagged.join(F.broadcast(splits), ["_file", "_block"])
+        tagged.join(splits, ["_file", "_block"])
         .withColumn("row_id", F.col("_start") + F.col("_mono") - F.col("_first"))
         .drop("_file", "_block", "_mono", "_first", "_start")
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
-
-    Cleaning is per-row string work; a small file with a single row group is
-    otherwise cleaned by one task. Large inputs already have more splits than
-    slots and are left as they are, so this never shuffles big data.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        # Hash on the unique line number: even, deterministic on retry, and
-        # without the per-task sort a round-robin repartition needs.
-        return df.repartition(slots, df.columns[0])
-    return df
-
-
-def read_estimate_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_estimate_lines(
+    spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """Raw estimate lines: row_id, the eight text fields, loaded_at.
 
     ``fmt="parquet"`` reads a stored line table whose first column is the
     line number. ``fmt="csv"`` reads delimited exports with one header line,
     every field as text under a fixed schema, and numbers the lines in file
-    order; ``loaded_at`` is then null unless a ninth column holds it.
+    order; ``loaded_at`` is then null unless a ninth column holds it. Quoted
+    fields with line breaks need ``multi_line``, which reads a file in one piece.
     """
     if fmt == "parquet":
-        return spread_small_input(positional_lines(spark.read.parquet(path)))
+        return positional_lines(spark.read.parquet(path))
     if fmt != "csv":
         raise ValueError(f"unsupported estimates format: {fmt}")
     schema = T.StructType(
@@ -107,6 +95,7 @@ def read_estimate_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

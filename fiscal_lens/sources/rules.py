@@ -2,8 +2,7 @@
 
 Both are small configuration tables. They are read into plain Python values
 and compiled into Column expressions, which is how a rule set becomes part of
-one scan instead of a join against the rules. A size guard keeps a runaway
-rules table from being compiled.
+one scan instead of a join against the rules.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class BucketArm:
@@ -33,16 +30,9 @@ class Rename:
     replacement: str
 
 
-def _bounded_rows(df: DataFrame, what: str):
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{what} holds more than {MAX_RULES} rows; it is configuration, not data")
-    return rows
-
-
 def load_bucket_rules(df: DataFrame) -> tuple[BucketArm, ...]:
     """Bucket arms ordered by bucket rank, then arm."""
-    rows = _bounded_rows(
+    rows = (
         df.select(
             F.col("rule_id").cast("bigint"),
             F.col("bucket_rank").cast("int"),
@@ -50,8 +40,7 @@ def load_bucket_rules(df: DataFrame) -> tuple[BucketArm, ...]:
             F.col("arm").cast("int"),
             F.col("contains_text").cast("string"),
             F.col("exclude_words"),
-        ),
-        "bucket_rules",
+        ).collect()
     )
     arms = [
         BucketArm(
@@ -69,13 +58,12 @@ def load_bucket_rules(df: DataFrame) -> tuple[BucketArm, ...]:
 
 def load_display_renames(df: DataFrame) -> tuple[Rename, ...]:
     """Display renames in application order."""
-    rows = _bounded_rows(
+    rows = (
         df.select(
             F.col("rename_id").cast("bigint"),
             F.col("match_text").cast("string"),
             F.col("replacement").cast("string"),
-        ),
-        "display_renames",
+        ).collect()
     )
     return tuple(sorted((Rename(int(r.rename_id), r.match_text, r.replacement) for r in rows),
                         key=lambda r: r.rename_id))

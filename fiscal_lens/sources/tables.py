@@ -31,16 +31,20 @@ class InputTables:
         return load_display_renames(self.renames_df)
 
 
-def load_inputs(spark: SparkSession, folder: str) -> InputTables:
+def load_inputs(spark: SparkSession, folder: str, fmt: str = "parquet", multi_line: bool = False) -> InputTables:
     """Read ``estimate_rows``, ``macro_rows``, ``bucket_rules`` and
-    ``display_renames`` (``<name>.parquet``) from ``folder``."""
+    ``display_renames`` (``<name>.parquet``) from ``folder``.
 
-    def path(name: str) -> str:
-        return os.path.join(folder, f"{name}.parquet")
+    With ``fmt="csv"`` the estimates and the macro sheet are read from
+    ``<name>.csv``; ``multi_line`` allows line breaks in quoted fields.
+    """
+
+    def path(name: str, fmt: str = "parquet") -> str:
+        return os.path.join(folder, f"{name}.{fmt}")
 
     return InputTables(
-        lines=read_estimate_lines(spark, path("estimate_rows")),
-        macro=read_macro_lines(spark, path("macro_rows")),
+        lines=read_estimate_lines(spark, path("estimate_rows", fmt), fmt, multi_line),
+        macro=read_macro_lines(spark, path("macro_rows", fmt), fmt),
         rules_df=spark.read.parquet(path("bucket_rules")),
         renames_df=spark.read.parquet(path("display_renames")),
     )

@@ -101,3 +101,16 @@ def test_rounding_property(spark, values):
     for v, r in zip(values, rows):
         assert r.a == Decimal(v).quantize(Decimal(1), rounding=ROUND_HALF_DOWN)
         assert r.b == Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_DOWN)
+
+
+def test_rounding_is_exact_for_large_amounts(spark):
+    from decimal import ROUND_HALF_DOWN, Decimal
+
+    from fiscal_lens.functions.rounding import round_half_down_columns
+
+    values = [45036995705.625, 45036996273705.625, -45036996273705.625, 70368744177663.875, 1e15 + 0.125, 999999999999.995, 0.015, 0.025, 0.5, 2.5]
+    df = spark.createDataFrame([(v, v) for v in values], "v double, x double")
+    for places in (0, 2):
+        got = round_half_down_columns(df, ("x",), places).collect()
+        for row in got:
+            assert row.x == Decimal(row.v).quantize(Decimal(1).scaleb(-places), ROUND_HALF_DOWN), row

@@ -23,15 +23,13 @@ def test_combined_plan_has_no_python(spark):
 
 
 def test_oversized_lookups_are_not_broadcast(spark):
-    # Without the size-checked hint, and with Spark's own size threshold off,
-    # the lookups are joined by shuffle.
+    # With Spark's own size threshold off, the lookups are joined by shuffle.
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
         run = CostRun(golden_inputs(spark))
-        run.config = run.config.with_(broadcast_row_limit=0)
         plan = _plan(run.complete())
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         assert sorted(r.row_id for r in run.complete().collect()) == list(range(11))
