@@ -65,6 +65,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.int64)
 
 
+def set_key(hashes: np.ndarray) -> bytes:
+    """The same for equal sets."""
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, key (equal for equal sets, null for empty ones), n_shingles, sketch."""
 
@@ -72,7 +77,7 @@ def sketches(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             keys, sizes, kept = [], [], []
             for found in shingle_sets(batch.column(1)):
-                keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+                keys.append(set_key(found) if len(found) else None)
                 sizes.append(len(found))
                 kept.append(found[:SKETCH])
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in kept])))
@@ -121,14 +126,18 @@ def estimated(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """key and all shingle hashes of the documents in owners (doc_id, key)."""
+    """key and all shingle hashes of the documents whose doc_id is in owners. If
+    ids repeat, sets of other documents come along, under their own keys."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = pa.array([x.tobytes() for x in shingle_sets(batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["key", "hashes"])
+            sets = [x for x in shingle_sets(batch.column(1)) if len(x)]
+            columns = [pa.array([set_key(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "hashes"])
 
-    return docs.join(owners, "doc_id").select("key", "text").mapInArrow(hashes, "key binary, hashes binary")
+    ids = owners.select(F.col("doc_id").alias("_owner"))
+    chosen = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_owner")), "left_semi")
+    return chosen.mapInArrow(hashes, "key binary, hashes binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -250,7 +259,7 @@ def grouped(docs: DataFrame, found: DataFrame) -> DataFrame:
     lists = materialize(inverted_lists(sets))
     pairs = materialize(estimated(candidates(lists), sets))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    hashes = materialize(full_sets(docs, sets.join(ends, "key").select("doc_id", "key")))
+    hashes = materialize(full_sets(docs, sets.join(ends, "key")))
 
     # Each set's most promising pair first; after that only pairs that would join two components.
     best = pairs.groupBy("a").agg(F.max(F.struct("estimate", "b"))["b"].alias("b"))
@@ -261,7 +270,7 @@ def grouped(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     # What only long lists could have shown: first who could be in such a pair at all.
     long = lists.where(F.col("n") > SHORT_LIST).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    able = materialize(full_sets(docs, sets.join(long.where(F.col("n") >= LEAST_SHARED), "key").select("doc_id", "key")))
+    able = materialize(full_sets(docs, sets.join(long.where(F.col("n") >= LEAST_SHARED), "key")))
     members, outside = outsiders(lists, shared_mostly(able), labels)
     able = materialize(able.join(members, "key"))
     more = materialize(held_against(materialize(able.join(outside, "key")), able))
