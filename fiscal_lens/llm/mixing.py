@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscal_lens.llm.text import n_words
+from fiscal_lens.llm.text import n_words, repeated_rows, row_key
 from fiscal_lens.session import materialize
 
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -208,9 +208,18 @@ def mixing_digest(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """docs as often as the mix takes them, whole: the document at which a source's
-    target ends is not cut. Documents of which nothing is taken leave."""
-    doc = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
-    numbered = materialize(docs.select(doc, F.monotonically_increasing_id().alias("row")))
-    sized = numbered.select("row", F.col("doc.doc_id").alias("key"), "doc.source", n_words(F.col("doc.text")).alias("size"))
-    copies = words_taken(materialize(sized)).where("taken > 0").select("row", F.ceil(F.col("taken") / F.col("size")).alias("n"))
-    return numbered.join(copies, "row").select("doc", F.explode(F.array_repeat("row", F.col("n").cast("int")))).select("doc.*")
+    target ends is not cut. Documents of which nothing is taken leave. ``docs`` is
+    read twice, so it should be a stored table."""
+    sized = materialize(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col("doc_id").alias("key"),
+            "source",
+            n_words(F.col("text")).alias("size"),
+            row_key(docs).alias("row_key"),
+        )
+    )
+    taken = words_taken(sized.drop("row_key")).join(sized.select("row", F.col("row_key").alias("key")), "row")
+    n = F.when(F.col("taken") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0)
+    copies = taken.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(n).alias("n"))
+    return repeated_rows(docs, materialize(copies))

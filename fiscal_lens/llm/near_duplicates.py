@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiscal_lens.llm.text import Runs, hashed, mixed, slices, words_of
+from fiscal_lens.llm.text import Runs, hashed, mixed, repeated_rows, row_key, slices, words_of
 from fiscal_lens.session import intermediates, materialize
 
 WORDS = 5
@@ -295,7 +295,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one row of each component, columns as they were."""
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    kept = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).where("kept")
-    return numbered.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
+    """docs with one row of each component (one with its smallest doc_id), columns as
+    they were. ``docs`` is read several times, so it should be a stored table."""
+    key = row_key(docs)
+    with intermediates(docs.sparkSession):
+        # Ids may repeat; with the row's key, only equal rows share one.
+        kept = near_duplicates(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text")).where("kept")
+        copies = kept.groupBy("doc_id.key").agg(F.count(F.lit(1)).alias("n_rows"), F.lit(1).alias("n"))
+        copies = materialize(copies, keep=True)
+    return repeated_rows(docs, copies)

@@ -1,4 +1,4 @@
-"""What the text operators share: words, and hashes of runs of words or bytes."""
+"""What the text operators share: words, hashes of runs of words or bytes, and row keys."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six ASCII white-space characters; words are the runs between them.
@@ -35,6 +35,30 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def row_key(df: DataFrame) -> Column:
+    """128 bits that equal rows share and others do not, the same in every read of
+    the table. Columns that hold maps do not count."""
+    plain = [df[f"`{f.name}`"] for f in df.schema if "map<" not in f.dataType.simpleString()]
+    # A hash passes over nulls, so each column also says whether it is null.
+    parts = [part for c in plain for part in (c, F.isnull(c))]
+    return F.struct(*[F.xxhash64(F.lit(seed), *parts).alias(f"h{seed}") for seed in (1, 2)])
+
+
+def repeated_rows(df: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of df as often as wanted, columns as they were.
+
+    ``copies`` is a stored table with key (a ``row_key`` of df), n_rows (how many
+    rows of df have it) and n (how many are wanted of them together). Equal rows
+    are interchangeable, so one of them stands for all.
+    """
+    keyed = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), row_key(df).alias("key"))
+    found = keyed.join(copies.where("n_rows = 1").select("key", "n"), "key")
+    equal = copies.where("n_rows > 1").select("key", "n")
+    if not equal.isEmpty():
+        found = found.union(keyed.join(equal, "key", "left_semi").dropDuplicates(["key"]).join(equal, "key"))
+    return found.select("row", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).select("row.*")
+
+
 def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about max_bytes, so that a batch of very long
     texts is not unpacked all at once."""
