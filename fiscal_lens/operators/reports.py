@@ -8,6 +8,8 @@ before the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -360,3 +362,46 @@ def category_gdp_trend(complete: DataFrame) -> DataFrame:
         "percent_gdp",
         (F.col("percent_gdp") - F.col("_prior")).cast("decimal(38,2)").alias("change_points"),
     )
+
+
+def chart_series(combined: DataFrame) -> DataFrame:
+    """Each line item's history as one nested series, ascending by year.
+
+    All rows of a name and year are added up first, so a list holds one entry
+    per year at most.
+    """
+    yearly = combined.groupBy("name", "year").agg(
+        F.sum("total_adj").cast("decimal(38,0)").alias("total_adj"),
+        F.sum("percent_total").cast("decimal(38,2)").alias("percent_total"),
+        F.sum("percent_gdp").cast("decimal(38,2)").alias("percent_gdp"),
+    )
+    point = F.struct("year", "total_adj", "percent_total", "percent_gdp")
+    return yearly.groupBy("name").agg(F.sort_array(F.collect_list(point)).alias("points"))
+
+
+# Percentage of each bucket's cost that goes to income groups 1 (lowest) to 5, by bucket rank. Invented figures.
+INCOME_SHARES = {
+    1: (0, 1, 3, 8, 88),
+    2: (2, 6, 12, 21, 59),
+    3: (4, 17, 32, 31, 16),
+    4: (1, 3, 7, 14, 75),
+    5: (2, 5, 11, 20, 62),
+}
+
+
+def distribution_overlay(
+    buckets: DataFrame, rules_df: DataFrame, shares: dict[int, tuple[int, ...]] = INCOME_SHARES
+) -> DataFrame:
+    """Each bucket's real cost per year, split over income groups to the cent."""
+    ranks = rules_df.groupBy(F.col("bucket_label").alias("name")).agg(F.min("bucket_rank").alias("rank"))
+    of_rank = F.create_map(*[F.lit(x) for rank, parts in shares.items() for x in (rank, list(parts))])
+    split = buckets.join(ranks, "name").select(
+        "name", "year", "total_adj", F.posexplode(F.element_at(of_rank, F.col("rank"))).alias("group", "share")
+    )
+    cents = (F.col("total_adj") * F.col("share")).cast("decimal(36,0)")
+    return split.select(
+        "name",
+        "year",
+        (F.col("group") + 1).alias("income_group"),
+        (cents * F.lit(Decimal("0.01"))).cast("decimal(38,2)").alias("cost_adj"),
+    )

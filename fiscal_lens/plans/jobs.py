@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,15 @@ from pyspark.sql import functions as F
 from fiscal_lens.config import DEFAULT, RunConfig
 from fiscal_lens.functions import clean_label, percent
 from fiscal_lens.functions.text import remove_literals
-from fiscal_lens.operators import cleaning, macro, metrics, quality, regroup, reports, revisions
+from fiscal_lens.operators import cleaning, macro, matching, metrics, quality, regroup, reports, revisions
 from fiscal_lens.operators.cleaning import AMOUNT_COLUMNS, LABEL_COLUMNS
 from fiscal_lens.plans import publish
 from fiscal_lens.plans.combined import COMBINED_COLUMNS, bucket_rows
 from fiscal_lens.plans.complete import order_series as published_order
 from fiscal_lens.plans.run import CostRun
-from fiscal_lens.session import checkpoint_dir
+from fiscal_lens.session import checkpoint_dir, materialize
 from fiscal_lens.sources.csv_sink import read_table_csv
-from fiscal_lens.sources.tables import load_inputs
+from fiscal_lens.sources.tables import InputTables, load_inputs
 
 
 def _run(spark: SparkSession, folder: str, config: RunConfig = DEFAULT, **kw) -> CostRun:
@@ -187,13 +188,45 @@ def complete_table_other_base(spark, folder, base_year: int = 2009):
     return build_complete_table(spark, folder, DEFAULT.with_(base_year=base_year))
 
 
+def _utc(moment: str):
+    """A moment in UTC, whatever the session's time zone."""
+    instant = _dt.datetime.fromisoformat(moment).replace(tzinfo=_dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(instant.timestamp()))
+
+
+def _facts_as_of(inputs: InputTables, cutoff: str) -> DataFrame:
+    return cleaning.clean_estimates(inputs.lines.where(F.col("loaded_at") <= _utc(cutoff)))
+
+
 def complete_table_as_of(spark, folder, cutoff: str = "2015-06-30 00:00:00"):
     inputs = load_inputs(spark, folder)
-    # The cutoff is in UTC, whatever the session's time zone.
-    instant = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
-    as_of = F.timestamp_seconds(F.lit(instant.timestamp()))
-    lines = inputs.lines.where(F.col("loaded_at") <= as_of)
-    return CostRun(inputs, DEFAULT, facts=cleaning.clean_estimates(lines)).complete()
+    return CostRun(inputs, DEFAULT, facts=_facts_as_of(inputs, cutoff)).complete()
+
+
+def _sheet_as_of(spark, folder, cutoff: str) -> DataFrame:
+    """The lines of the macro sheet released last by the cutoff."""
+    releases = spark.read.parquet(f"{folder}/macro_releases.parquet").where(F.col("released_at") <= _utc(cutoff))
+    latest = releases.agg(F.max(F.unix_micros("released_at"))).first()[0]
+    if latest is None:
+        raise macro.MissingBaseYear(f"no macro sheet was released by {cutoff} UTC")
+    return releases.where(F.unix_micros("released_at") == latest).drop("released_at")
+
+
+def complete_table_as_published(spark, folder, cutoff: str = "2015-06-30 00:00:00"):
+    """The complete table from the estimates and the macro sheet of a past moment."""
+    inputs = load_inputs(spark, folder)
+    then = replace(inputs, macro=_sheet_as_of(spark, folder, cutoff))
+    return CostRun(then, DEFAULT, facts=_facts_as_of(inputs, cutoff)).complete()
+
+
+def publication_restatement(
+    spark, folder, before: str = "2015-06-30 00:00:00", after: str = "2020-06-30 00:00:00", base_year: int = 2015
+):
+    """Why real costs changed between the publications of two moments."""
+    inputs = load_inputs(spark, folder)
+    facts = [revisions.latest_estimates(_facts_as_of(inputs, moment)) for moment in (before, after)]
+    sheets = [macro.read_macro_sheet(_sheet_as_of(spark, folder, moment)) for moment in (before, after)]
+    return revisions.restatement(*facts, *[macro.rebase_index(sheet, base_year) for sheet in sheets])
 
 
 def latest_estimates(spark, folder):
@@ -210,6 +243,15 @@ def revision_changes(spark, folder):
     return revisions.revision_changes(clean_estimates(spark, folder))
 
 
+def delivery_changes(spark, folder):
+    deliveries = spark.read.parquet(f"{folder}/estimate_deliveries.parquet")
+    return revisions.delivery_changes(clean_estimates(spark, folder), deliveries)
+
+
+def split_series(spark, folder):
+    return matching.split_series(clean_estimates(spark, folder))
+
+
 def build_combined_table(spark, folder, config: RunConfig = DEFAULT):
     return _run(spark, folder, config).combined()
 
@@ -338,6 +380,12 @@ def stack_buckets_of(run: CostRun, years: DataFrame) -> DataFrame:
     return stack(run.routed, bucket_rows(run.routed, years, run.config)).select(*COMBINED_COLUMNS)
 
 
+def distribution_overlay(spark, folder):
+    run = _run(spark, folder)
+    buckets = bucket_rows(run.routed, run.stats.year_totals_lookup(), run.config)
+    return reports.distribution_overlay(buckets, run.inputs.rules_df)
+
+
 def apply_display_names(spark, folder):
     inputs = load_inputs(spark, folder)
     facts = cleaning.clean_estimates(inputs.lines)
@@ -383,6 +431,13 @@ def top_breaks_per_year(spark, folder, k: int = 10):
     return reports.top_breaks_per_year(build_combined_table(spark, folder), k)
 
 
+def chart_series(spark, folder, path: str | None = None):
+    """The series of the published charts, also written as JSON, one document per name."""
+    series = materialize(reports.chart_series(build_combined_table(spark, folder)))
+    series.write.mode("error").json(path or _scratch(spark, "chart-series"))
+    return series
+
+
 def series_history(spark, folder):
     return reports.series_history(build_complete_table(spark, folder))
 
