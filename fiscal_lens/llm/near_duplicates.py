@@ -13,7 +13,8 @@ No list is paired out in full unless it is short:
 * In a long list every entry meets one other, the list's pivot. The pivots of an
   entry's lists differ, so a large group of near copies becomes connected.
 * Two similar documents that met in no short list share at least ``LEAST_SHARED``
-  long ones and consist mostly of shingles that others have, too. Such entries
+  long ones (three quarters of their shingles if they are so short that this is
+  less) and consist mostly of shingles that others have, too. Such entries
   which are still in another component than most of a list are held against that
   whole list.
 
@@ -270,7 +271,8 @@ def grouped(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     # What only long lists could have shown: first who could be in such a pair at all.
     long = lists.where(F.col("n") > SHORT_LIST).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    able = materialize(full_sets(docs, sets.join(long.where(F.col("n") >= LEAST_SHARED), "key")))
+    least = F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n_shingles") * PERCENT / 100))
+    able = materialize(full_sets(docs, sets.join(long, "key").where(F.col("n") >= least)))
     members, outside = outsiders(lists, shared_mostly(able), labels)
     able = materialize(able.join(members, "key"))
     more = materialize(held_against(materialize(able.join(outside, "key")), able))

@@ -53,13 +53,19 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_find_every_link(docs, rows):
-    sets = [(i, shingles(t)) for i, t, _ in rows]
+def linked_groups(sets):
+    """The smallest id each id is connected with, by comparing all pairs."""
     group = {i: i for i, _ in sets}
     for _ in sets:
         for (i, a), (j, b) in itertools.combinations(sets, 2):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 group[i] = group[j] = min(group[i], group[j])
+    return group
+
+
+def test_near_duplicates_find_every_link(docs, rows):
+    sets = [(i, shingles(t)) for i, t, _ in rows]
+    group = linked_groups(sets)
     got = near_duplicates.near_duplicates(docs).collect()
     assert len(got) == len(rows)
     for r in got:
@@ -71,6 +77,17 @@ def test_near_duplicates_find_every_link(docs, rows):
     assert kept.count() == len(set(group.values()))
 
 
+def test_short_texts_are_linked_through_long_lists(spark):
+    # Texts of 6 to 10 words, each with 20 versions that go on with another word.
+    texts = []
+    for n in range(6, 11):
+        base = " ".join(f"t{n}x{k}" for k in range(n))
+        texts += [base, *(f"{base} end{k}" for k in range(20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == linked_groups([(i, shingles(t)) for i, t in enumerate(texts)])
+
+
 def test_repeated_passages_are_cut_exactly(docs, rows):
     texts = [(t or "").encode() for _, t, _ in rows]
     seen = Counter(t[k : k + 400] for t in texts for k in range(len(t) - 399))
