@@ -1,10 +1,10 @@
 """Main text of web pages by consensus of their host.
 
-Pages of one site share a layout. Each page scores its containers by the plain
-text in them and votes for the path of the best one (tags and classes from the
-root, digits generalised). The votes of a host are summed in Spark, and every
-page is read again from the container that won on its host. A page without that
-container is read from its own best one.
+Pages of one site share a layout. Each page votes for the path (tags and classes
+from the root, digits generalised) of the smallest container that holds all text
+of its article, so that titles and leads beside the longest part stay. The votes
+of a host are summed in Spark, and every page is read again from the container
+that won on its host. A page without that container is read from its own best one.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out wherever they stand. White space inside a block
@@ -53,16 +53,25 @@ SKIPPED_NAMES = {
     "pagination", "popup", "promo", "promotion", "related", "replies", "reply", "respond", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Elements that hold articles.
+ARTICLES = {"article", "main"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass
 class Page:
-    # Container paths, and for each text block the open containers (inmost last) and its text.
+    # Container paths, which of them are articles, and for each text block the open
+    # containers (inmost last), its text and how much of that is linked.
     paths: list[str] = field(default_factory=list)
+    articles: set[int] = field(default_factory=set)
     blocks: list[tuple[tuple[int, ...], str, int]] = field(default_factory=list)
 
 
+def plain_size(block: str, linked: int) -> int:
+    """How much a block counts as text; links count against it."""
+    return max(0, len(block) - 2 * linked)
+
+
 def read_page(source: str | None) -> Page:
     """The blocks of a page outside menus and the like, with their containers."""
     page = Page()
@@ -120,6 +129,8 @@ def read_page(source: str | None) -> Page:
             step = tag + "".join(f".{x}" for x in sorted(set(re.sub(r"\d+", "#", names).split())))
             page.paths.append(f"{page.paths[inside[-1]]}/{step}" if inside else step)
             inside = (*inside, len(page.paths) - 1)
+            if tag in ARTICLES:
+                page.articles.add(inside[-1])
         if not skipping and (
             tag in SKIPPED_TAGS or (names and tag != "body" and SKIPPED_NAMES & {w.lower() for w in _NAME_WORD.findall(names)})
         ):
@@ -130,20 +141,26 @@ def read_page(source: str | None) -> Page:
     return page
 
 
-def votes(page: Page) -> dict[str, float]:
-    """A score per container path: the text of blocks in it that is not linked;
-    the container around it gets half of that."""
-    scores: dict[str, float] = {}
-    for inside, block, linked in page.blocks:
-        plain = max(0, len(block) - 2 * linked)
-        for k, share in zip(reversed(inside), (1.0, 0.5), strict=False):
-            scores[page.paths[k]] = scores.get(page.paths[k], 0.0) + share * plain
-    return scores
-
-
 def best_path(page: Page) -> tuple[str, float]:
-    """The path with the highest score, the first of several in text order."""
-    return min(votes(page).items(), key=lambda v: (-v[1], v[0]), default=("", 0.0))
+    """The path of the smallest container with all text of the article, and the size of that text.
+
+    The outermost article elements are the article if they hold most of the
+    page's text that is not linked; else all of that text is.
+    """
+    total, articles, common = 0, {}, None
+    for inside, block, linked in page.blocks:
+        size = plain_size(block, linked)
+        if not size:
+            continue
+        total += size
+        outermost = next((page.paths[k] for k in inside if k in page.articles), None)
+        if outermost:
+            articles[outermost] = articles.get(outermost, 0) + size
+        common = inside if common is None else tuple(x for x, y in zip(common, inside, strict=False) if x == y)
+    path, size = min(articles.items(), key=lambda v: (-v[1], v[0]), default=("", 0))
+    if 2 * size > total:
+        return path, float(size)
+    return (page.paths[common[-1]], float(total)) if common else ("", 0.0)
 
 
 def main_text(page: Page, path: str | None) -> str:

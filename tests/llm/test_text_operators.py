@@ -220,6 +220,18 @@ def test_page_text_by_host_consensus(spark):
     assert got == {1: "Head & tail Some bold text of the article. More.", 2: "Cut off here", 3: "", 4: "", 5: "plain words"}
 
 
+def page_text(source):
+    return html_text.main_text(html_text.read_page(source), None)
+
+
+def test_page_text_keeps_all_parts_of_an_article():
+    parts = f'<h1>Title</h1><div class="lead">Lead.</div><div class="content">{"Long text. " * 20}</div>'
+    want = " ".join(["Title Lead.", *["Long text."] * 20])
+    for page in (f"<article>{parts}</article>", f'<div class="post">{parts}</div>'):
+        assert page_text(f'<body><div><a href="/">Home</a></div>{page}</body>') == want
+    assert page_text(f"<body><div>Slogan.</div><article>{parts}</article></body>") == want
+
+
 def test_quality_rule_counts(docs, rows):
     got = {r.doc_id: r for r in quality_rules.quality_digest(docs).collect()}
     for i, text, _ in rows:
