@@ -7,7 +7,8 @@ of a host are summed in Spark, and every page is read again from the container
 that won on its host. A page without that container is read from its own best one.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out wherever they stand. White space inside a block
+reader comments are left out wherever they stand. They are told by their tags and
+whole class names; a form or named element around most of a page's text stays. White space inside a block
 becomes one space; blocks are joined in page order by one space. Null and empty
 pages have an empty text. Unclosed tags, repeated rows and null urls are fine;
 pages without a host vote together.
@@ -44,18 +45,19 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-SKIPPED_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
-# Words of class, id and role names that mark what is no part of an article.
+SKIPPED_TAGS = {"aside", "button", "dialog", "footer", "head", "header", "menu", "nav", "select"}
+# Whole class, id and role names that mark what is no part of an article.
 SKIPPED_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "form", "gdpr", "header",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "notification", "pager",
     "pagination", "popup", "promo", "promotion", "related", "replies", "reply", "respond", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "comment-list", "comments-area", "cookie-banner", "cookie-consent", "cookie-notice", "main-menu", "nav-menu", "page-footer",
+    "page-header", "related-posts", "search-form", "share-buttons", "site-footer", "site-header", "social-links",
 }
-# Elements that hold articles.
+# Elements that are never left out for their names.
 ARTICLES = {"article", "main"}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass
@@ -72,12 +74,34 @@ def plain_size(block: str, linked: int) -> int:
     return max(0, len(block) - 2 * linked)
 
 
+def leave_out(page: Page, marked: list[tuple[int, ...]], within: list[tuple[int, ...]]) -> None:
+    """Drop what is in forms and in elements with the names of side matter.
+
+    ``marked`` has these elements around each block, ``within`` around each container.
+    One that holds most of the page's text stays, unless there is an article outside it.
+    """
+    sizes: dict[int, int] = {}
+    total = 0
+    for (_, block, linked), marks in zip(page.blocks, marked, strict=True):
+        total += plain_size(block, linked)
+        for m in marks:
+            sizes[m] = sizes.get(m, 0) + plain_size(block, linked)
+    dropped = {m for m, n in sizes.items() if 2 * n <= total or any(m not in within[k] for k in page.articles)}
+    page.blocks = [b for b, marks in zip(page.blocks, marked, strict=True) if dropped.isdisjoint(marks)]
+    page.articles = {k for k in page.articles if dropped.isdisjoint(within[k])}
+    page.paths = [p if dropped.isdisjoint(marks) else "" for p, marks in zip(page.paths, within, strict=True)]
+
+
 def read_page(source: str | None) -> Page:
     """The blocks of a page outside menus and the like, with their containers."""
     page = Page()
     text = source or ""
-    open_tags: list[tuple[str, bool]] = []  # tag, and whether it is a container
+    open_tags: list[tuple[str, bool, bool]] = []  # tag, whether it is a container, whether it is marked as side matter
     inside: tuple[int, ...] = ()
+    marks: tuple[int, ...] = ()  # the open marked elements
+    marked: list[tuple[int, ...]] = []  # those around each block
+    within: list[tuple[int, ...]] = []  # and around each container
+    n_marks = 0
     skipping = 0  # depth at which the left-out element was opened
     in_link, linked, at = 0, 0, 0
     parts: list[str] = []
@@ -88,14 +112,17 @@ def read_page(source: str | None) -> Page:
             block = " ".join(html.unescape("".join(parts)).split())
             if block:
                 page.blocks.append((inside, block, linked))
+                marked.append(marks)
             parts.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        nonlocal inside, skipping
-        for _, is_container in open_tags[depth:]:
+        nonlocal inside, marks, skipping
+        for _, is_container, is_marked in open_tags[depth:]:
             if is_container:
                 inside = inside[:-1]
+            if is_marked:
+                marks = marks[:-1]
         del open_tags[depth:]
         if skipping > depth:
             skipping = 0
@@ -124,20 +151,26 @@ def read_page(source: str | None) -> Page:
             close(len(open_tags) - 1)
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(match[4])) if match[4] else ""
         container = tag in CONTAINERS and not skipping
-        open_tags.append((tag, container))
+        side = tag == "form" or (tag != "body" and tag not in ARTICLES and not SKIPPED_NAMES.isdisjoint(names.lower().split()))
+        side = side and not skipping
+        open_tags.append((tag, container, side))
+        if side:
+            marks = (*marks, n_marks)
+            n_marks += 1
         if container:
             step = tag + "".join(f".{x}" for x in sorted(set(re.sub(r"\d+", "#", names).split())))
             page.paths.append(f"{page.paths[inside[-1]]}/{step}" if inside else step)
             inside = (*inside, len(page.paths) - 1)
+            within.append(marks)
             if tag in ARTICLES:
                 page.articles.add(inside[-1])
-        if not skipping and (
-            tag in SKIPPED_TAGS or (names and tag != "body" and SKIPPED_NAMES & {w.lower() for w in _NAME_WORD.findall(names)})
-        ):
+        if not skipping and tag in SKIPPED_TAGS:
             skipping = len(open_tags)
     if at < len(text) and not skipping:
         parts.append(text[at:])
     end_block()
+    if n_marks:
+        leave_out(page, marked, within)
     return page
 
 

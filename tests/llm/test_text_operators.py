@@ -232,6 +232,15 @@ def test_page_text_keeps_all_parts_of_an_article():
     assert page_text(f"<body><div>Slogan.</div><article>{parts}</article></body>") == want
 
 
+def test_page_text_is_not_lost_for_a_part_of_a_class_name():
+    advert = '<div class="ad">An advert that is longer than the text.</div>'
+    for tag in ('main class="has-sidebar"', 'article class="post category-search"', 'main class="search"', 'div class="no-comments"'):
+        assert page_text(f"<body><{tag}><p>All of it.</{tag.split()[0]}></body>") == "All of it."
+    assert page_text(f'<body><article class="share">All of it.</article>{advert}</body>') == "All of it."
+    # Forms and side matter around the whole page.
+    assert page_text('<body><form><div class="widget"><p>All of it.</div></form><div class="ad">Ad</div></body>') == "All of it."
+
+
 def test_quality_rule_counts(docs, rows):
     got = {r.doc_id: r for r in quality_rules.quality_digest(docs).collect()}
     for i, text, _ in rows:
