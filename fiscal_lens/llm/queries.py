@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fiscal_lens.llm import decontamination, html_text, language_model, licenses, mixing
 from fiscal_lens.llm import near_duplicates as duplicates
-from fiscal_lens.llm import quality_model, quality_rules, repeated_passages, sharding
+from fiscal_lens.llm import personal_data, quality_model, quality_rules, repeated_passages, sharding
+from fiscal_lens.llm import source_divergence as divergence
+from fiscal_lens.llm import whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +67,18 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
     """The measures and the verdict of the quality rules for each document."""
     return quality_rules.quality_digest(table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each source differs from the others of its language."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.personal_data_report(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of each embedding."""
+    return whitening.whitening_report(table(spark, folder, "embeddings"))
