@@ -6,6 +6,7 @@ codegen). None of them needs a Python worker.
 """
 
 from fiscal_lens.functions.numbers import (
+    exact_sum,
     leading_year,
     parse_number,
     parse_year_text,
@@ -23,6 +24,7 @@ from fiscal_lens.functions.text import (
 
 __all__ = [
     "clean_label",
+    "exact_sum",
     "is_blank",
     "leading_year",
     "parse_number",

@@ -50,6 +50,27 @@ def leading_year(c: Column) -> Column:
     return F.when(head.rlike(WHOLE_PATTERN), strip_whitespace(head).try_cast("bigint"))
 
 
+# Amounts below this fit the decimals that sums are taken in, with four places.
+_EXACT_BELOW = 1e24
+
+
+def exact_parts(x: Column) -> tuple[Column, Column]:
+    """What ``sum_of_parts`` adds up: a double as a decimal, and those too great for one."""
+    fits = F.abs(x) < F.lit(_EXACT_BELOW)
+    return F.when(fits, x).cast("decimal(28,4)"), F.when(~fits, x)
+
+
+def sum_of_parts(exact: Column, rest: Column) -> Column:
+    exact, rest = F.sum(exact).cast("double"), F.sum(rest)
+    return F.coalesce(exact + rest, exact, rest)
+
+
+def exact_sum(x: Column) -> Column:
+    """The sum of doubles, the same whatever their order and partitions: they are added
+    as decimals, to a hundredth of a cent. Null if all are null."""
+    return sum_of_parts(*exact_parts(x))
+
+
 def percent(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator * 100``; null for a null or zero denominator.
 

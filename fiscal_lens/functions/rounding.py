@@ -7,10 +7,10 @@ rounds to ``0.01``, ``0.025`` slightly above and rounds to ``0.03``. Spark's
 ``round`` is half-up and ``bround`` half-even, and both work on a decimal
 conversion that loses the binary tail, so neither fits.
 
-The whole part and the fraction of a double are exact. For ``m = 10 ** places``
-the product ``fraction * m`` is rounded by the FPU; its exact rounding error is recovered with Dekker's splitting (T. J. Dekker, "A
-floating-point technique for extending the available precision", 1971), which
-tells on which side of the half the exact product lies. Everything is plain
+The whole part and the fraction of a double are exact. The fraction in hundredths,
+``100 * f``, is not, but its distance from the half ``h`` above the last whole number is,
+when taken as ``((64 * f - h) + 32 * f) + 4 * f``: multiples of powers of two are exact,
+and near ``h`` each sum needs no more bits than a double has. Everything is plain
 double arithmetic, so it stays inside whole-stage codegen.
 """
 
@@ -21,26 +21,33 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPLITTER = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
 _WHOLE = 9007199254740992.0  # 2**53: from here on every double is whole and needs no rounding
 
 
-def _decimal(x: Column, whole: Column, part: Column, places: int) -> Column:
-    """The rounded value from its whole part and the rounded fraction, in units of the last place."""
-    units = whole * F.lit(10**places) + part
-    value = F.when(x < F.lit(0.0), -units).otherwise(units).cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))
-    target = f"decimal(38,{places})"
-    return F.when(F.abs(x) >= F.lit(_WHOLE), x.cast(target)).when(x.isNotNull(), value.cast(target))
+def _size(x: Column) -> Column:
+    """The absolute value up to _WHOLE. A null gives 0, as code without nulls is shorter."""
+    return F.coalesce(F.least(F.abs(x), F.lit(_WHOLE)), F.lit(0.0))
+
 
+def _carry(f: Column, hundredths: Column | None) -> Column:
+    """1 if the fraction f goes up to the next whole number, or hundredth, else 0."""
+    if hundredths is None:
+        above = f > F.lit(0.5)
+    else:
+        half = hundredths + F.lit(0.5)
+        above = ((f * F.lit(64.0) - half) + f * F.lit(32.0)) + f * F.lit(4.0) > F.lit(0.0)
+    return F.when(above, F.lit(1)).otherwise(F.lit(0))
 
-def _rounded_part(f: Column, p: Column, hi: Column, m: float) -> Column:
-    """p = f * m rounded to a whole number, halves down, by the exact product."""
-    floor = F.floor(p)
-    err = (hi * F.lit(m) - p) + (f - hi) * F.lit(m)
-    over = p - floor
-    # A product rounded up to a whole number or a half may lie just below it.
-    bump = (over > F.lit(0.5)) | ((over == F.lit(0.5)) & (err > F.lit(0.0)))
-    return floor + F.when(bump, F.lit(1)).otherwise(F.lit(0))
+
+def _decimal(x: Column, units: Column, places: int) -> Column:
+    """The rounded value from its size in units of the last place."""
+    signed = F.when(x < F.lit(0.0), -units).otherwise(units).cast("decimal(20,0)")
+    value = signed * F.lit(Decimal(1).scaleb(-places)) if places else signed
+    target = f"decimal(38,{places})"
+    # Spark fuses projections into one method up to the next array function. The JVM does
+    # not compile methods above 8,000 bytes, so the decimals are made outside of it.
+    huge = F.transform(F.array(x), lambda v: v.cast(target))[0]
+    return F.when(F.abs(x) >= F.lit(_WHOLE), huge).when(x.isNotNull(), value.cast(target))
 
 
 def round_half_down(x: Column, places: int) -> Column:
@@ -48,35 +55,34 @@ def round_half_down(x: Column, places: int) -> Column:
 
     The result type is ``decimal(38, places)``; it is never negative zero.
     """
-    m = float(10**places)
-    whole = F.floor(F.least(F.abs(x), F.lit(_WHOLE)))
-    f = F.least(F.abs(x), F.lit(_WHOLE)) - whole
-    c = f * F.lit(_SPLITTER)
-    return _decimal(x, whole, _rounded_part(f, f * F.lit(m), c - (c - f), m), places)
+    whole = F.floor(_size(x))
+    f = _size(x) - whole
+    if places == 0:
+        return _decimal(x, whole + _carry(f, None), 0)
+    hundredths = F.floor(f * F.lit(100.0))
+    return _decimal(x, whole * F.lit(100) + hundredths + _carry(f, hundredths), 2)
 
 
 def round_half_down_columns(df, cols, places: int):
     """``round_half_down`` of several columns, as staged projections.
 
-    The helper values (whole part, fraction, scaled fraction, Dekker split) are
-    each computed once per value in their own projection instead of being
-    repeated inside the rounding expression.
+    The helper values (whole part, fraction, hundredths) are each computed once per
+    value in their own projection instead of being repeated inside the rounding
+    expression.
     """
-    m = float(10**places)
     cols = list(cols)
+    if not cols:
+        return df
 
     def h(kind, c):
         return F.col(f"_r{kind}_{c}")
 
-    def stage(df, kind, value):
-        return df.withColumns({f"_r{kind}_{c}": value(c) for c in cols}) if cols else df
-
-    df = stage(df, "a", lambda c: F.least(F.abs(F.col(c)), F.lit(_WHOLE)))
-    df = stage(df, "w", lambda c: F.floor(h("a", c)))
-    df = stage(df, "f", lambda c: h("a", c) - h("w", c))
-    df = stage(df, "c", lambda c: h("f", c) * F.lit(_SPLITTER))
-    df = stage(df, "h", lambda c: h("c", c) - (h("c", c) - h("f", c)))
-    df = stage(df, "p", lambda c: h("f", c) * F.lit(m))
-    df = stage(df, "u", lambda c: _rounded_part(h("f", c), h("p", c), h("h", c), m))
-    out = {c: _decimal(F.col(c), h("w", c), h("u", c), places) for c in cols}
-    return df.withColumns(out).drop(*[f"_r{k}_{c}" for k in "awfchpu" for c in cols]) if cols else df
+    df = df.withColumns({f"_rw_{c}": F.floor(_size(F.col(c))) for c in cols})
+    df = df.withColumns({f"_rf_{c}": _size(F.col(c)) - h("w", c) for c in cols})
+    if places == 0:
+        rounded = {c: _decimal(F.col(c), h("w", c) + _carry(h("f", c), None), 0) for c in cols}
+        return df.withColumns(rounded).drop(*[f"_r{k}_{c}" for k in "wf" for c in cols])
+    df = df.withColumns({f"_rh_{c}": F.floor(h("f", c) * F.lit(100.0)) for c in cols})
+    units = {f"_ru_{c}": h("w", c) * F.lit(100) + h("h", c) + _carry(h("f", c), h("h", c)) for c in cols}
+    df = df.withColumns(units)
+    return df.withColumns({c: _decimal(F.col(c), h("u", c), 2) for c in cols}).drop(*[f"_r{k}_{c}" for k in "wfhu" for c in cols])

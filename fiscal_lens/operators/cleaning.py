@@ -1,30 +1,60 @@
 """From raw text lines to typed, cleaned facts.
 
-Every operator is a per-row projection or filter: no shuffle, so they fuse
-into the scan's codegen stage and the whole cleaning runs in one pass.
+No operator moves the lines: numbers are parsed in place, and labels are looked up in
+a broadcast dictionary, as a few thousand raw spellings make up most lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
 from fiscal_lens.functions.text import clean_label_columns
 from fiscal_lens.functions import (
-    is_blank,
+    clean_label,
     parse_number,
     parse_year_text,
     remove_literals,
 )
+from fiscal_lens.session import materialize
 
 LABEL_COLUMNS = ("theme_cat", "omb_cat", "name", "orig_name")
 AMOUNT_COLUMNS = ("corp", "indv", "total8182")
 
 
-def normalize_labels(lines: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
-    """Replace each label column by its canonical published form."""
-    return clean_label_columns(lines, cols)
+# Bounds of the label dictionary, which goes to every executor.
+DICTIONARY_LABELS = 1 << 17
+DICTIONARY_BYTES = 64 << 20
+
+
+def label_dictionary(lines: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
+    """label and clean: the most frequent raw labels of all columns, each cleaned once."""
+    labels = lines.select(F.explode(F.array(*cols)).alias("label")).where(F.col("label").isNotNull())
+    cleaned = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).withColumn("clean", clean_label(F.col("label")))
+    first = [F.desc("n"), "label"]
+    size = F.sum(2 * F.octet_length("label")).over(Window.orderBy(*first).rowsBetween(Window.unboundedPreceding, 0))
+    frequent = cleaned.orderBy(*first).limit(DICTIONARY_LABELS).withColumn("size", size)
+    return frequent.where(F.col("size") <= DICTIONARY_BYTES).select("label", "clean")
+
+
+def normalize_labels(lines: DataFrame, cols=LABEL_COLUMNS, known: DataFrame | None = None) -> DataFrame:
+    """Replace each label column by its canonical published form.
+
+    The labels are counted first, and the frequent ones are then looked up; only labels
+    that did not fit into the dictionary are cleaned line by line. So are those of a
+    stream, whose later lines cannot be counted yet. ``known`` is a stored dictionary to
+    use instead of counting.
+    """
+    if lines.isStreaming:
+        return clean_label_columns(lines, cols)
+    known = known if known is not None else materialize(label_dictionary(lines, cols))
+    found = lines
+    for c in cols:
+        entries = known.select(F.col("label").alias(f"_raw_{c}"), F.col("clean").alias(f"_clean_{c}"))
+        found = found.join(F.broadcast(entries), F.col(c) == F.col(f"_raw_{c}"), "left")
+    cleaned = {c: F.coalesce(F.col(f"_clean_{c}"), clean_label(F.col(c))) for c in cols}
+    return found.withColumns(cleaned).drop(*[f"_{kind}_{c}" for c in cols for kind in ("raw", "clean")])
 
 
 def strip_qualifiers(df: DataFrame, col: str = "name", config: RunConfig = DEFAULT) -> DataFrame:
@@ -71,17 +101,22 @@ CLEAN_COLUMNS = (
 )
 
 
-def clean_estimates(lines: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    """Typed facts: cleaned labels and series name, integer year, amounts in
-    dollars and the derived total. Lines without a usable year are dropped;
-    repeated and revised lines are all kept."""
-    factor = config.amount_factor
-    facts = (
+def clean_amounts(lines: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
+    """The lines with a usable year: the year as a whole number, amounts and the derived
+    total in dollars, labels as they came."""
+    return (
         lines.transform(require_year)
-        .transform(normalize_labels)
-        .transform(lambda d: strip_qualifiers(d, "name", config))
         .transform(parse_amounts)
-        .transform(lambda d: scale_units(d, {c: factor for c in AMOUNT_COLUMNS}))
+        .transform(lambda d: scale_units(d, {c: config.amount_factor for c in AMOUNT_COLUMNS}))
         .transform(lambda d: derive_total(d, config))
     )
+
+
+def clean_estimates(lines: DataFrame, config: RunConfig = DEFAULT, known: DataFrame | None = None) -> DataFrame:
+    """Typed facts: cleaned labels and series name, integer year, amounts in
+    dollars and the derived total. Lines without a usable year are dropped;
+    repeated and revised lines are all kept. ``known`` is a stored ``label_dictionary``,
+    if there is one already."""
+    facts = clean_amounts(lines, config)
+    facts = strip_qualifiers(normalize_labels(facts, known=known), "name", config)
     return facts.select(*CLEAN_COLUMNS)

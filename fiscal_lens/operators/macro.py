@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from fiscal_lens.config import DEFAULT, RunConfig
 from fiscal_lens.functions import leading_year, parse_number
 
 
+log = logging.getLogger(__name__)
+
+
 class MissingBaseYear(ValueError):
     """The requested base year has no usable price index on the sheet."""
 
@@ -67,8 +72,11 @@ def rebase_index(sheet: DataFrame, base_year: int = 2015) -> DataFrame:
 
 def prepare_deflators(sheet: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
     """row_id, year, gdp in dollars and the rebased index: the dimension the
-    facts join to."""
+    facts join to. Logs the rebase if the sheet has another base year."""
     index = _base_index(sheet, config.base_year)
+    own = detect_base_year(sheet).first()["base_year"]
+    if own != config.base_year:
+        log.warning("price index rebased from %s to %s", own, config.base_year)
     return sheet.select(
         "row_id",
         "year",

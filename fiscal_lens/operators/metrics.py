@@ -9,12 +9,14 @@ map-side partial aggregation that also absorbs hot keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
 from fiscal_lens.functions import percent
+from fiscal_lens.functions.numbers import exact_parts, sum_of_parts
 from fiscal_lens.functions.rounding import round_half_down_columns
+from fiscal_lens.operators.lookups import attach_lookup
 from fiscal_lens.session import materialize
 
 ADJ_COLUMNS = ("corp_adj", "indv_adj", "total_adj")
@@ -48,9 +50,16 @@ def fact_stats(enriched: DataFrame) -> DataFrame:
     ``kind`` tells the grouping: ``year`` (year_total, year_corp, year_indv),
     ``theme_cat`` and ``omb_cat`` (category_total per year and label) and
     ``series`` (first_total_adj: total_adj of the lowest row_id of a name in a
-    year, which may be null).
+    year, which may be null). ``n_rows`` counts the facts of each key.
     """
-    grouped = enriched.groupingSets(
+    measures = ("total", "corp", "indv")
+    parts = {c: dict(zip((f"_{c}", f"_{c}_rest"), exact_parts(F.col(c)))) for c in measures}
+    # Converted here, not once per grouping set.
+    narrow = enriched.select(
+        "year", "theme_cat", "omb_cat", "name", "row_id", "total_adj",
+        *[value.alias(name) for pair in parts.values() for name, value in pair.items()],
+    )
+    grouped = narrow.groupingSets(
         [["year"], ["year", "theme_cat"], ["year", "omb_cat"], ["year", "name"]],
         "year",
         "theme_cat",
@@ -58,9 +67,8 @@ def fact_stats(enriched: DataFrame) -> DataFrame:
         "name",
     ).agg(
         F.grouping_id().alias("_gid"),
-        F.sum("total").alias("sum_total"),
-        F.sum("corp").alias("sum_corp"),
-        F.sum("indv").alias("sum_indv"),
+        *[sum_of_parts(*map(F.col, parts[c])).alias(f"sum_{c}") for c in measures],
+        F.count(F.lit(1)).alias("n_rows"),
         F.min_by("total_adj", "row_id").alias("first_total_adj"),
     )
     # grouping_id bits follow the grouping columns: theme_cat, omb_cat, name.
@@ -79,6 +87,7 @@ def fact_stats(enriched: DataFrame) -> DataFrame:
         "sum_corp",
         "sum_indv",
         "first_total_adj",
+        "n_rows",
     )
 
 
@@ -97,8 +106,8 @@ class FactStats:
         return self.table.where(F.col("kind") == F.lit(kind))
 
     def year_totals_lookup(self) -> DataFrame:
-        """Year totals. A year has four digits, so they are 10,000 rows at most."""
-        return F.broadcast(self.year_totals())
+        """Year totals as a table of their own, so that Spark picks the join by its size."""
+        return materialize(self.year_totals())
 
     def year_totals(self) -> DataFrame:
         return self._part("year").select(
@@ -140,15 +149,15 @@ class FactStats:
         )
 
     def attach_prior(self, enriched: DataFrame) -> DataFrame:
-        """Add prior_total_adj: the first fact of the same name one year before."""
+        """Add prior_total_adj: the first fact of the same name one year before. There is
+        one row for each name and year here, so a window holds a name's years at most."""
+        year_before = Window.partitionBy("key").orderBy("year").rangeBetween(-1, -1)
         prior = self._lookup(
             self._part("series").select(
-                (F.col("year") + F.lit(1)).alias("year"),
-                F.col("key").alias("name"),
-                F.col("first_total_adj").alias("prior_total_adj"),
+                "year", F.col("key").alias("name"), F.max("first_total_adj").over(year_before).alias("prior_total_adj"), "n_rows"
             ),
         )
-        return enriched.join(prior, ["year", "name"], "left")
+        return attach_lookup(enriched, prior, ["year", "name"], "prior_total_adj")
 
 
 def share_columns(df: DataFrame) -> DataFrame:

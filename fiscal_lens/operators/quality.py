@@ -6,7 +6,7 @@ and counts them, so it is one pass with a partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fiscal_lens.functions import is_blank, parse_year_text, valid_number
@@ -61,6 +61,32 @@ def line_issue_counts(lines: DataFrame) -> DataFrame:
     return line_issues(lines).groupBy("issue", "field", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+# What the load report counts: issue and field of each metric.
+LOAD_METRICS = (
+    ("missing_year", "year"),
+    ("invalid_year", "year"),
+    *(("missing_text", c) for c in REQUIRED_LABELS),
+    *(("invalid_amount", c) for c in AMOUNT_COLUMNS),
+)
+
+
+def watched(lines: DataFrame, load: Observation) -> DataFrame:
+    """The same lines. When they are next computed, ``load`` counts their issues on the
+    way, so that the report needs no scan of its own."""
+    year = F.col("year")
+    kept = parse_year_text(year).isNotNull()
+    found = {("missing_year", "year"): _year_blank(year), ("invalid_year", "year"): _year_invalid(year)}
+    found |= {("missing_text", c): kept & is_blank(F.col(c)) for c in REQUIRED_LABELS}
+    found |= {("invalid_amount", c): kept & _amount_invalid(F.col(c)) for c in AMOUNT_COLUMNS}
+    return lines.observe(load, *[F.count_if(found[key]).alias("|".join(key)) for key in LOAD_METRICS])
+
+
+def load_report(spark: SparkSession, load: Observation) -> DataFrame:
+    """issue, field and n of the lines that ``load`` watched, where n > 0."""
+    counts = [(*name.split("|"), n) for name, n in load.get.items() if n]
+    return spark.createDataFrame(counts, "issue string, field string, n bigint")
+
+
 def sheet_issues(sheet: DataFrame, detected_base: DataFrame, base_year: int) -> DataFrame:
     """Audit rows about the macro sheet: rebase notice, repeated years."""
     rebase = detected_base.where(

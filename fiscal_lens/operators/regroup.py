@@ -17,7 +17,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscal_lens.functions import percent
+from fiscal_lens.functions import exact_sum, percent
 from fiscal_lens.functions.text import MISSING_TEXT
 from fiscal_lens.sources.rules import BucketArm, Rename
 
@@ -121,7 +121,7 @@ def rollup_buckets(relabeled: DataFrame, keep_unmatched: bool = False) -> DataFr
     if not keep_unmatched:
         rows = rows.where(F.col("gdp").isNotNull() & F.col("gdp_price_index").isNotNull())
     return rows.groupBy("name", "year", "gdp", "gdp_price_index").agg(
-        *[F.sum(m).alias(m) for m in MEASURES]
+        *[exact_sum(F.col(m)).alias(m) for m in MEASURES]
     )
 
 

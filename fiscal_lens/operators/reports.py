@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscal_lens.functions import percent, round_half_down
+from fiscal_lens.functions import exact_sum, percent, round_half_down
 from fiscal_lens.operators.ranking import global_position
 from fiscal_lens.sources.rules import BucketArm
 
@@ -23,8 +23,8 @@ def category_year_summary(enriched: DataFrame, year_totals: DataFrame) -> DataFr
     year total and of GDP (rounded)."""
     agg = enriched.groupBy("year", "omb_cat").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum("total").alias("total"),
-        F.sum("total_adj").alias("total_adj"),
+        exact_sum(F.col("total")).alias("total"),
+        exact_sum(F.col("total_adj")).alias("total_adj"),
         F.max("gdp").alias("gdp"),
     )
     joined = agg.join(year_totals, "year", "left")
@@ -85,7 +85,7 @@ def unmatched_fact_years(routed_facts: DataFrame, sheet: DataFrame) -> DataFrame
         .groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.sum("total").alias("total"),
+            exact_sum(F.col("total")).alias("total"),
             F.count(F.col("bucket_label")).alias("n_bucket_rows"),
         )
     )
@@ -98,11 +98,11 @@ def combined_total_reconciliation(routed_complete: DataFrame, combined: DataFram
     has_macro = F.col("gdp").isNotNull() & F.col("gdp_price_index").isNotNull()
     k = F.size("bucket_arms")
     complete = routed_complete.groupBy("year").agg(
-        F.sum("total").alias("complete_total"),
-        F.sum(F.when(claimed & has_macro, (k - F.lit(1)) * F.col("total"))).alias("double_counted"),
-        F.sum(F.when(claimed & ~has_macro, F.col("total"))).alias("dropped"),
+        exact_sum(F.col("total")).alias("complete_total"),
+        exact_sum(F.when(claimed & has_macro, (k - F.lit(1)) * F.col("total"))).alias("double_counted"),
+        exact_sum(F.when(claimed & ~has_macro, F.col("total"))).alias("dropped"),
     )
-    comb = combined.groupBy("year").agg(F.sum("total").alias("combined_total"))
+    comb = combined.groupBy("year").agg(exact_sum(F.col("total")).alias("combined_total"))
     return complete.join(comb, "year", "left").select(
         "year", "complete_total", "combined_total", "double_counted", "dropped"
     )
@@ -211,7 +211,7 @@ def category_year_over_year(complete: DataFrame) -> DataFrame:
     same category's previous year. The aggregate holds one row per category
     and year, so the per-category window is bounded by the calendar."""
     agg = complete.groupBy("omb_cat", "year").agg(
-        F.sum("total").alias("total"), F.sum("total_adj").cast("decimal(38,0)").alias("total_adj")
+        exact_sum(F.col("total")).alias("total"), F.sum("total_adj").cast("decimal(38,0)").alias("total_adj")
     )
     w = Window.partitionBy("omb_cat").orderBy("year").rangeBetween(-1, -1)
     prior = F.first("total_adj").over(w)
@@ -264,7 +264,7 @@ def line_item_years(complete: DataFrame) -> DataFrame:
     year's price index. Aggregated map-side first, so a name with a third of
     all facts is combined inside each task before the shuffle."""
     return complete.groupBy("name", "year").agg(
-        F.sum("total").alias("total"),
+        exact_sum(F.col("total")).alias("total"),
         F.sum("total_adj").cast("decimal(38,0)").alias("total_adj"),
         F.max("gdp_price_index").alias("gdp_price_index"),
     )
@@ -350,7 +350,7 @@ def category_gdp_trend(complete: DataFrame) -> DataFrame:
     Years without GDP give a null share and a null change.
     """
     agg = complete.groupBy("omb_cat", "year").agg(
-        F.sum("total").alias("total"), F.max("gdp").alias("gdp")
+        exact_sum(F.col("total")).alias("total"), F.max("gdp").alias("gdp")
     )
     share = agg.withColumn("percent_gdp", round_half_down(percent(F.col("total"), F.col("gdp")), 2))
     w = Window.partitionBy("omb_cat").orderBy("year").rangeBetween(-1, -1)

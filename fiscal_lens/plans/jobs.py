@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
-from fiscal_lens.functions import clean_label, percent
+from fiscal_lens.functions import clean_label, exact_sum, percent
 from fiscal_lens.functions.text import remove_literals
 from fiscal_lens.operators import cleaning, macro, matching, metrics, quality, regroup, reports, revisions
 from fiscal_lens.operators.cleaning import AMOUNT_COLUMNS, LABEL_COLUMNS
@@ -70,7 +70,7 @@ def require_year(spark, folder):
 
 
 def derive_total(spark, folder):
-    return clean_estimates(spark, folder).select("row_id", "year", "total")
+    return cleaning.clean_amounts(load_inputs(spark, folder).lines).select("row_id", "year", "total")
 
 
 def clean_estimates(spark, folder, config: RunConfig = DEFAULT):
@@ -122,9 +122,9 @@ def deflate(spark, folder):
 def year_totals(spark, folder):
     # Denominators of the facts as cleaned (the macro join only repeats facts
     # of a repeated sheet year, which the sheet does not have).
-    facts = cleaning.clean_estimates(load_inputs(spark, folder).lines)
+    facts = cleaning.clean_amounts(load_inputs(spark, folder).lines)
     return facts.groupBy("year").agg(
-        F.sum("total").alias("year_total"), F.sum("corp").alias("year_corp"), F.sum("indv").alias("year_indv")
+        *[exact_sum(F.col(c)).alias(f"year_{c}") for c in ("total", "corp", "indv")]
     )
 
 
@@ -174,18 +174,27 @@ def round_percents(spark, folder):
 
 # ---- the published tables ---------------------------------------------------
 
-def build_complete_table(spark, folder, config: RunConfig = DEFAULT):
+def _complete(spark, folder, config: RunConfig = DEFAULT):
     return _run(spark, folder, config).complete()
 
 
+def _combined(spark, folder, config: RunConfig = DEFAULT):
+    return _run(spark, folder, config).combined()
+
+
+def build_complete_table(spark, folder, config: RunConfig = DEFAULT, output_dir: str | None = None):
+    """The complete table, also written as CSV with a report on the lines it was made from."""
+    return publish.publish_complete(_run(spark, folder, config), output_dir or _scratch(spark, "complete"))
+
+
 def real_cost_core(spark, folder):
-    return build_complete_table(spark, folder).select(
+    return _complete(spark, folder).select(
         "row_id", "name", "year", "total_adj", "percent_total", "percent_gdp", "percent_change"
     )
 
 
 def complete_table_other_base(spark, folder, base_year: int = 2009):
-    return build_complete_table(spark, folder, DEFAULT.with_(base_year=base_year))
+    return _complete(spark, folder, DEFAULT.with_(base_year=base_year))
 
 
 def _utc(moment: str):
@@ -233,10 +242,10 @@ def latest_estimates(spark, folder):
     return revisions.latest_estimates(clean_estimates(spark, folder))
 
 
-def complete_table_latest(spark, folder):
+def complete_table_latest(spark, folder, output_dir: str | None = None):
     inputs = load_inputs(spark, folder)
     latest = revisions.latest_estimates(cleaning.clean_estimates(inputs.lines)).drop("n_lines")
-    return CostRun(inputs, DEFAULT, facts=latest).complete()
+    return publish.publish_complete(CostRun(inputs, DEFAULT, facts=latest), output_dir or _scratch(spark, "latest"))
 
 
 def revision_changes(spark, folder):
@@ -252,16 +261,17 @@ def split_series(spark, folder):
     return matching.split_series(clean_estimates(spark, folder))
 
 
-def build_combined_table(spark, folder, config: RunConfig = DEFAULT):
-    return _run(spark, folder, config).combined()
+def build_combined_table(spark, folder, config: RunConfig = DEFAULT, output_dir: str | None = None):
+    """The combined table, also written as CSV."""
+    return publish.publish_combined(_run(spark, folder, config), output_dir or _scratch(spark, "combined"))
 
 
-def combined_table_conserving(spark, folder):
-    return build_combined_table(spark, folder, DEFAULT.with_(count_once=True, keep_unmatched=True))
+def combined_table_conserving(spark, folder, output_dir: str | None = None):
+    return build_combined_table(spark, folder, DEFAULT.with_(count_once=True, keep_unmatched=True), output_dir)
 
 
 def order_series(spark, folder):
-    return published_order(build_complete_table(spark, folder))
+    return published_order(_complete(spark, folder))
 
 
 def write_complete_csv(spark, folder, path: str | None = None):
@@ -428,22 +438,22 @@ def bucket_claim_summary(spark, folder):
 
 
 def top_breaks_per_year(spark, folder, k: int = 10):
-    return reports.top_breaks_per_year(build_combined_table(spark, folder), k)
+    return reports.top_breaks_per_year(_combined(spark, folder), k)
 
 
 def chart_series(spark, folder, path: str | None = None):
     """The series of the published charts, also written as JSON, one document per name."""
-    series = materialize(reports.chart_series(build_combined_table(spark, folder)))
+    series = materialize(reports.chart_series(_combined(spark, folder)))
     series.write.mode("error").json(path or _scratch(spark, "chart-series"))
     return series
 
 
 def series_history(spark, folder):
-    return reports.series_history(build_complete_table(spark, folder))
+    return reports.series_history(_complete(spark, folder))
 
 
 def category_year_over_year(spark, folder):
-    return reports.category_year_over_year(build_complete_table(spark, folder))
+    return reports.category_year_over_year(_complete(spark, folder))
 
 
 def arrival_by_year(spark, folder):
@@ -451,23 +461,23 @@ def arrival_by_year(spark, folder):
 
 
 def approx_cost_percentiles(spark, folder):
-    return reports.approx_cost_percentiles(build_complete_table(spark, folder))
+    return reports.approx_cost_percentiles(_complete(spark, folder))
 
 
 def approx_distinct_series(spark, folder):
-    return reports.approx_distinct_series(build_complete_table(spark, folder))
+    return reports.approx_distinct_series(_complete(spark, folder))
 
 
 def rank_movement(spark, folder):
-    return reports.rank_movement(build_complete_table(spark, folder))
+    return reports.rank_movement(_complete(spark, folder))
 
 
 def real_cost_decomposition(spark, folder):
-    return reports.real_cost_decomposition(build_complete_table(spark, folder))
+    return reports.real_cost_decomposition(_complete(spark, folder))
 
 
 def category_gdp_trend(spark, folder):
-    return reports.category_gdp_trend(build_complete_table(spark, folder))
+    return reports.category_gdp_trend(_complete(spark, folder))
 
 
 def bucket_member_detail(spark, folder):

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fiscal_lens.config import DEFAULT, RunConfig
-from fiscal_lens.operators.cleaning import clean_estimates
-from fiscal_lens.operators.macro import prepare_deflators, read_macro_sheet
+from fiscal_lens.operators.cleaning import clean_estimates, label_dictionary
+from fiscal_lens.operators.macro import detect_base_year, prepare_deflators, read_macro_sheet
 from fiscal_lens.operators.metrics import FactStats, change_column, deflate, share_columns
+from fiscal_lens.operators.quality import load_report, sheet_issues, watched
 from fiscal_lens.operators.regroup import route
 from fiscal_lens.plans.combined import COMBINED_COLUMNS, combined_from_complete
 from fiscal_lens.plans.complete import COMPLETE_COLUMNS, enrich, round_published
@@ -24,6 +25,9 @@ from fiscal_lens.session import materialize
 from fiscal_lens.sources.rules import BucketArm, Rename
 from fiscal_lens.sources.tables import InputTables
 
+# Row groups of the stored facts. Rounding and shares take longer per byte than a plain scan.
+ROW_GROUP_BYTES = 8 << 20
+
 
 class CostRun:
     """Lazily built tables of one run.
@@ -49,6 +53,7 @@ class CostRun:
         self.inputs = inputs
         self.config = config
         self._facts = facts
+        self._load: Observation | None = None
         self.persist_facts = persist_facts
         self.with_macro = with_macro
         if deflators is not None:
@@ -56,7 +61,22 @@ class CostRun:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self._facts if self._facts is not None else clean_estimates(self.inputs.lines, self.config)
+        if self._facts is not None:
+            return self._facts
+        if not self.persist_facts:
+            return clean_estimates(self.inputs.lines, self.config)
+        self._load = Observation()
+        lines = self.inputs.lines
+        return clean_estimates(watched(lines, self._load), self.config, materialize(label_dictionary(lines)))
+
+    def load_report(self) -> DataFrame:
+        """issue, field and n: lines dropped for their year, missing labels, invalid amounts
+        and how the sheet was changed. The counts come from the pass that cleaned the lines;
+        a run over given facts reports on the sheet alone."""
+        _ = self.enriched
+        sheet = sheet_issues(self.sheet, detect_base_year(self.sheet), self.config.base_year)
+        sheet = sheet.groupBy("issue", "field").agg(F.sum("n").alias("n"))
+        return load_report(sheet.sparkSession, self._load).union(sheet) if self._load else sheet
 
     @cached_property
     def sheet(self) -> DataFrame:
@@ -73,7 +93,7 @@ class CostRun:
         else:
             unknown = F.lit(None).cast("double")
             enriched = deflate(self.facts.withColumns({"gdp": unknown, "gdp_price_index": unknown}))
-        return materialize(enriched) if self.persist_facts else enriched
+        return materialize(enriched, row_group_bytes=ROW_GROUP_BYTES) if self.persist_facts else enriched
 
     @cached_property
     def stats(self) -> FactStats:
@@ -109,7 +129,7 @@ class CostRun:
     def routed(self) -> DataFrame:
         """Rounded complete table tagged with each fact's claiming bucket,
         materialized: both the unclaimed rows and the bucket rollup read it."""
-        return materialize(route(self.complete_wide, self.rules))
+        return materialize(route(self.complete_wide, self.rules), row_group_bytes=ROW_GROUP_BYTES)
 
     def combined(self, config: RunConfig | None = None) -> DataFrame:
         cfg = config or self.config

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,8 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-# Per open ``intermediates`` block: the folders written inside it.
-_open: list[list[str]] = []
+# Per open ``intermediates`` block: the folders written inside it. Each thread has its own blocks.
+_open: ContextVar[tuple[list[str], ...]] = ContextVar("open_intermediates", default=())
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -41,7 +42,7 @@ def _file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
+def materialize(df: DataFrame, keep: bool = False, row_group_bytes: int | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage: write it as a Parquet table in
     a new folder under the shared checkpoint folder and read it back.
 
@@ -49,16 +50,19 @@ def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     recomputed per use, later scans prune columns and push filters down, and a
     lost executor does not send the job back to the raw scan. The table is
     deleted when the ``intermediates`` block around the call ends (with
-    ``keep``, the next block further out), else when the application does.
+    ``keep``, the next block further out), else when the application does. A file is
+    read by one task per row group at most, so ``row_group_bytes`` can spread a costly
+    next step over more tasks than wrote the table.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     fs, where = _file_system(spark, path)
     fs.deleteOnExit(where)
-    blocks = _open[:-1] if keep else _open
+    blocks = _open.get()[:-1] if keep else _open.get()
     if blocks:
         blocks[-1].append(path)
-    df.write.mode("error").parquet(path)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    df.write.mode("error").options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -66,10 +70,12 @@ def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
 def intermediates(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``materialize`` writes inside this block at its
     end. For jobs that have stored their results by then."""
-    _open.append([])
+    written: list[str] = []
+    token = _open.set((*_open.get(), written))
     try:
         yield
     finally:
-        for path in _open.pop():
+        _open.reset(token)
+        for path in written:
             fs, where = _file_system(spark, path)
             fs.delete(where, True)

@@ -1,4 +1,4 @@
-"""Loading the four inputs of a run from one folder of Parquet tables."""
+"""Loading the inputs of a run: estimate lines, the macro sheet and, if wanted, rules."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fiscal_lens.sources.default_rules import default_buckets, default_renames
 from fiscal_lens.sources.estimates import read_estimate_lines
 from fiscal_lens.sources.macro import read_macro_lines
 from fiscal_lens.sources.rules import (
@@ -21,14 +22,20 @@ from fiscal_lens.sources.rules import (
 class InputTables:
     lines: DataFrame  # raw estimate lines
     macro: DataFrame  # raw sheet lines
-    rules_df: DataFrame
-    renames_df: DataFrame
+    # Tables of rules, or None for those of the published tables.
+    rules_df: DataFrame | None = None
+    renames_df: DataFrame | None = None
 
     def rules(self) -> tuple[BucketArm, ...]:
-        return load_bucket_rules(self.rules_df)
+        return default_buckets() if self.rules_df is None else load_bucket_rules(self.rules_df)
 
     def renames(self) -> tuple[Rename, ...]:
-        return load_display_renames(self.renames_df)
+        return default_renames() if self.renames_df is None else load_display_renames(self.renames_df)
+
+
+def load_csv(spark: SparkSession, estimates: str, sheet: str, multi_line: bool = True) -> InputTables:
+    """The inputs from two CSV files, with the rules of the published tables."""
+    return InputTables(read_estimate_lines(spark, estimates, "csv", multi_line), read_macro_lines(spark, sheet, "csv"))
 
 
 def load_inputs(spark: SparkSession, folder: str, fmt: str = "parquet", multi_line: bool = False) -> InputTables:
