@@ -47,7 +47,7 @@ SHORT_LIST = 8
 LEAST_SHARED = 6
 # The estimate of a similarity of 0.75 has a standard error of 0.054; this is more than 5 of them below.
 LEAST_ESTIMATE = 0.45
-# Shingle hashes sent to the executors at once when sets are held against whole lists.
+# Shingle hashes that one task compares with as many others when sets are held against whole lists.
 BLOCK_BYTES = 16 << 20
 
 
@@ -213,41 +213,43 @@ def outsiders(lists: DataFrame, able: DataFrame, labels: DataFrame) -> tuple[Dat
     return members, placed.join(main, "value").where("component != main").select("key").distinct()
 
 
+def compared(queries: pa.Table, sets: pa.Table) -> pa.Table:
+    """Links (a, b) from each query to the components of the sets that it is similar to."""
+    out = set()
+    if len(queries) and len(sets):
+        keys, components = queries["key"].to_pylist(), queries["component"].to_pylist()
+        found = [np.frombuffer(x, np.int64) for x in queries["hashes"].to_pylist()]
+        sizes = np.array([len(x) for x in found])
+        order = np.argsort(np.concatenate(found), kind="stable")
+        values, owners = np.concatenate(found)[order], np.repeat(np.arange(len(found)), sizes)[order]
+        for component, hashes in zip(sets["component"].to_pylist(), sets["hashes"].to_pylist(), strict=True):
+            own = np.frombuffer(hashes, np.int64)
+            first, last = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+            n = last - first
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            both = np.bincount(owners[at], minlength=len(sizes))
+            similar = np.flatnonzero(100 * both >= PERCENT * (sizes + len(own) - both)).tolist()
+            out.update((keys[k], component) for k in similar if components[k] != component)
+    a, b = zip(*out, strict=True) if out else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
 def held_against(queries: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) of the query sets with all sets, compared in full.
 
     Both have key, component and hashes; a link leads from a query to the component
-    of what it is similar to. The queries go to the executors in blocks of bounded size.
+    of what it is similar to. Queries and sets are each dealt into parts of about
+    BLOCK_BYTES, and one task compares one part of either.
     """
-    total = queries.agg(F.sum(F.length("hashes"))).first()[0] or 0
-    n_blocks = total // BLOCK_BYTES + 1
-    links = queries.sparkSession.createDataFrame([], "a binary, b binary")
-    for block in range(n_blocks if total else 0):
-        part = queries.where(F.pmod(F.xxhash64("key"), F.lit(n_blocks)) == block).toArrow()
-        found = [np.frombuffer(x, np.int64) for x in part["hashes"].to_pylist()]
-        sizes = np.array([len(x) for x in found])
-        order = np.argsort(np.concatenate(found), kind="stable")
-        shared = queries.sparkSession.sparkContext.broadcast(
-            (part["key"].to_pylist(), part["component"].to_pylist(), sizes, np.concatenate(found)[order], np.repeat(np.arange(len(found)), sizes)[order])
-        )
-
-        def compared(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            keys, components, sizes, values, owners = shared.value
-            out = set()
-            for batch in batches:
-                for component, hashes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    own = np.frombuffer(hashes, np.int64)
-                    first, last = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
-                    n = last - first
-                    at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    both = np.bincount(owners[at], minlength=len(sizes))
-                    similar = np.flatnonzero(100 * both >= PERCENT * (sizes + len(own) - both)).tolist()
-                    out.update((keys[k], component) for k in similar if components[k] != component)
-            a, b = zip(*out, strict=True) if out else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
-
-        links = links.union(sets.select("component", "hashes").mapInArrow(compared, "a binary, b binary"))
-    return links
+    parts = [(df.agg(F.sum(F.length("hashes"))).first()[0] or 0) // BLOCK_BYTES + 1 for df in (queries, sets)]
+
+    def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        part = F.pmod(F.xxhash64("key"), F.lit(n_own)).cast("int").alias(own)
+        return df.select("key", "component", "hashes", part, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+
+    left = dealt(queries, "query_part", parts[0], "set_part", parts[1]).groupBy("query_part", "set_part")
+    right = dealt(sets, "set_part", parts[1], "query_part", parts[0]).groupBy("query_part", "set_part")
+    return left.cogroup(right).applyInArrow(compared, "a binary, b binary")
 
 
 def grouped(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -275,9 +277,11 @@ def grouped(docs: DataFrame, found: DataFrame) -> DataFrame:
     able = materialize(full_sets(docs, sets.join(long, "key").where(F.col("n") >= least)))
     members, outside = outsiders(lists, shared_mostly(able), labels)
     able = materialize(able.join(members, "key"))
-    more = materialize(held_against(materialize(able.join(outside, "key")), able))
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    queries = materialize(able.join(outside, "key"))
+    if not queries.isEmpty():
+        more = materialize(held_against(queries, able))
+        if not more.isEmpty():
+            labels = components(links.union(more))
 
     placed = sets.join(labels, "key", "left").select("key", "doc_id", F.coalesce("component", "key").alias("component"))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
