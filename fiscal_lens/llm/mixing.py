@@ -2,19 +2,22 @@
 
 The mix is a line of slots. Slot k has the k-th van der Corput point, and the
 cumulative target weights map that point to a source; any stretch of slots thus
-holds the sources nearly in proportion, without random streaks. The r-th slot of
-a source takes the r-th block of that source: its documents, shuffled and laid
-end to end, repeated as often as its target asks for, cut into blocks of equal
-token counts. Slots and blocks meet in an equi-join.
+holds the sources nearly in proportion, without random streaks. All slots take
+equally many words. The r-th slot of a source takes the r-th block of that source:
+its documents, shuffled and laid end to end, again and again, cut into blocks. So the
+slots that a source wins decide how much of it the mix takes; that comes within a few
+blocks of its target. Slots and blocks meet in an equi-join.
 
 A source's target stops at ``max_repeats`` times its size; what it cannot take
 goes to the others by weight. Null is a source of its own. Empty texts take no
-part and repeated rows count each. With no words at all, every target is 0.
+part and repeated rows count each. With no words at all, every target is 0. Very
+long texts are cut where a block ends. Only the columns named below are used.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +27,8 @@ from fiscal_lens.session import materialize
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
-BLOCK_WORDS = 2048
+# Words of a slot: BLOCK_WORDS, or fewer where an average source would get less than SLOTS.
+BLOCK_WORDS, SLOTS = 2048, 4096
 # Fraction bits of a schedule point; a double holds them exactly.
 POINT_BITS = 48
 
@@ -91,7 +95,9 @@ def running_total(df: DataFrame, group: str, place: str, size: Column, n_rows: i
     )
 
 
-def schedule(targets: DataFrame, n_slots: int, n_sources: int) -> DataFrame:
+def schedule(
+    targets: DataFrame, n_slots: int, n_sources: int, point: Callable[[Column], Column] = van_der_corput
+) -> DataFrame:
     """slot, source_id and turn (the how-manieth slot of its source).
 
     Every source with a target also gets one slot at the end, so that a source too
@@ -112,7 +118,7 @@ def schedule(targets: DataFrame, n_slots: int, n_sources: int) -> DataFrame:
     in_cells = spans.withColumn(
         "cell", F.explode(F.sequence(F.floor(F.col("lo") * cells), F.least(F.floor(F.col("hi") * cells), F.lit(cells - 1))))
     )
-    points = spark.range(n_slots).select(F.col("id").alias("slot"), van_der_corput(F.col("id")).alias("point"))
+    points = spark.range(n_slots).select(F.col("id").alias("slot"), point(F.col("id")).alias("point"))
     drawn = (
         points.withColumn("cell", F.floor(F.col("point") * cells))
         .join(in_cells, "cell")
@@ -128,7 +134,7 @@ def schedule(targets: DataFrame, n_slots: int, n_sources: int) -> DataFrame:
 
 def mix(
     sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
-    seed: int = 23,
+    seed: int = 23, point: Callable[[Column], Column] = van_der_corput,
 ) -> DataFrame:
     """The mix as pieces of documents.
 
@@ -136,18 +142,18 @@ def mix(
     same in every run), source and size. Each result row says that ``slot`` takes
     ``n_taken`` words from ``row``, starting at its word ``first_word``; rows of
     which nothing is taken appear once with null slot. Columns source_size and
-    target come along.
+    target come along. ``point`` gives the place of slot k on the line of sources.
     """
     n_rows, total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     targets = materialize(source_targets(sized, weights, max_repeats))
     n_sources = max(1, targets.count())
-    slots = materialize(schedule(targets, -(-total // block_words), n_sources))
-    counts = slots.groupBy("source_id").agg(F.count(F.lit(1)).alias("n_blocks"))
-    plan = materialize(
-        targets.join(counts, "source_id", "left").withColumn("quota", F.round("target").cast("long"))
-    )
+    block = max(1, min(block_words, total // (SLOTS * n_sources)))
+    slots = materialize(schedule(targets, -(-total // block), n_sources, point))
+    won = slots.groupBy("source_id").agg((F.count(F.lit(1)) * block).alias("won"))
+    quota = F.least(F.coalesce("won", F.lit(0)), F.col("source_size") * max_repeats)
+    plan = materialize(targets.join(won, "source_id", "left").withColumn("quota", quota))
     shuffled = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select(
-        "row", "size", "source_id", "source_size", "target", "quota", "n_blocks",
+        "row", "size", "source_id", "source_size", "target", "quota",
         (F.xxhash64("key", F.lit(seed)) / float(1 << 64) + 0.5).alias("place"),
     )
     placed = running_total(
@@ -157,22 +163,15 @@ def mix(
     # Every round through the source in which the document is still wanted.
     start = F.col("before") + F.col("round") * F.col("source_size")
     stop = F.least(start + F.col("size"), F.col("quota"))
-    per_block = F.col("quota") / F.col("n_blocks")
     wanted = placed.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))).select(
-        "row", "size", "source_id", "source_size", "target", "quota", "n_blocks", "round",
+        "row", "size", "source_id", "source_size", "target", "round",
         start.alias("start"), stop.alias("stop"),
     ).where("round = 0 OR stop > start")
-    near = F.sequence(
-        F.greatest(F.floor(F.col("start") / per_block) - 1, F.lit(0)),
-        F.least(F.floor(F.col("stop") / per_block) + 1, F.col("n_blocks") - 1),
-    )
-    pieces = wanted.withColumn(
-        "turn", F.explode_outer(F.when(F.col("stop") > F.col("start"), near))
-    )
-    lo = F.round(F.col("turn") * per_block).cast("long")
-    hi = F.round((F.col("turn") + 1) * per_block).cast("long")
-    first, last = F.greatest("start", lo), F.least("stop", hi)
-    met = pieces.withColumn("from", first).withColumn("n_taken", F.when(F.col("turn").isNotNull(), last - first)).where("turn IS NULL OR n_taken > 0")
+    blocks = F.sequence(F.floor(F.col("start") / block), F.floor((F.col("stop") - 1) / block))
+    pieces = wanted.withColumn("turn", F.explode_outer(F.when(F.col("stop") > F.col("start"), blocks)))
+    first = F.greatest("start", F.col("turn") * block)
+    last = F.least("stop", (F.col("turn") + 1) * block)
+    met = pieces.withColumn("from", first).withColumn("n_taken", F.when(F.col("turn").isNotNull(), last - first))
     return met.join(slots, ["source_id", "turn"], "left").select(
         "slot", "row", "size", "source_size", "target", "round",
         (F.col("from") - F.col("start")).alias("first_word"),
@@ -194,14 +193,14 @@ def mixing_digest(docs: DataFrame) -> DataFrame:
     sized = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
-            F.col("doc_id").alias("key"),
+            F.struct("doc_id", F.xxhash64("text")).alias("key"),
             "source",
             n_words(F.col("text")).alias("size"),
         )
     )
     return (
         words_taken(sized)
-        .join(sized.select("row", F.col("key").alias("doc_id")), "row")
+        .join(sized.select("row", "key.doc_id"), "row")
         .select("doc_id", "size", "source_size", "target", "taken")
     )
 
@@ -213,13 +212,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     sized = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
-            F.col("doc_id").alias("key"),
+            row_key(docs).alias("key"),
             "source",
             n_words(F.col("text")).alias("size"),
-            row_key(docs).alias("row_key"),
         )
     )
-    taken = words_taken(sized.drop("row_key")).join(sized.select("row", F.col("row_key").alias("key")), "row")
+    taken = words_taken(sized).join(sized.select("row", "key"), "row")
     n = F.when(F.col("taken") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0)
     copies = taken.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(n).alias("n"))
     return repeated_rows(docs, materialize(copies))

@@ -133,7 +133,28 @@ def test_mix_meets_its_targets(docs, rows):
     total = sum(size.values())
     assert math.isclose(sum(target.values()), min(total, 3 * total), rel_tol=1e-6)
     for s, t in target.items():
-        assert t <= 3 * size[s] + 1e-6 and abs(taken[s] - t) <= 1
+        assert t <= 3 * size[s] + 1e-6 and abs(taken[s] - t) <= 0.01 * t + 10
+
+
+def test_the_schedule_decides_the_mix(spark):
+    sized = spark.createDataFrame([(k, k, f"s{k % 3}", 100) for k in range(90)], "row long, key long, source string, size long")
+
+    def taken(point):
+        pieces = mixing.mix(sized, point=point).select("row", "target", "n_taken").collect()
+        by_source, targets = Counter(), {}
+        for r in pieces:
+            by_source[r.row % 3] += r.n_taken
+            targets[r.row % 3] = r.target
+        return by_source, targets
+
+    even, targets = taken(mixing.van_der_corput)
+    golden, _ = taken(lambda k: (k * 0.6180339887498949) % 1)
+    assert targets == {0: 1500, 1: 3000, 2: 4500} and golden != even
+    for found in (even, golden):
+        assert all(abs(found[s] - t) <= 10 for s, t in targets.items())
+    # All slots at one point go to one source; the others keep the slot that each source has.
+    one_sided, _ = taken(lambda k: k * 0.0)
+    assert one_sided == {0: 9000, 1: 1, 2: 1}
 
 
 def test_language_model_counts_and_probabilities(docs, rows):
