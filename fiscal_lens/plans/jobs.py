@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fiscal_lens.config import DEFAULT, RunConfig
 from fiscal_lens.functions import clean_label, exact_sum, percent
 from fiscal_lens.functions.text import remove_literals
-from fiscal_lens.operators import cleaning, macro, matching, metrics, quality, regroup, reports, revisions
+from fiscal_lens.operators import cleaning, histories, macro, matching, metrics, quality, regroup, reports, revisions
 from fiscal_lens.operators.cleaning import AMOUNT_COLUMNS, LABEL_COLUMNS
 from fiscal_lens.plans import publish
 from fiscal_lens.plans.combined import COMBINED_COLUMNS, bucket_rows
@@ -252,9 +252,23 @@ def revision_changes(spark, folder):
     return revisions.revision_changes(clean_estimates(spark, folder))
 
 
+def _deliveries(spark, folder):
+    return spark.read.parquet(f"{folder}/estimate_deliveries.parquet")
+
+
 def delivery_changes(spark, folder):
-    deliveries = spark.read.parquet(f"{folder}/estimate_deliveries.parquet")
-    return revisions.delivery_changes(clean_estimates(spark, folder), deliveries)
+    return revisions.delivery_changes(clean_estimates(spark, folder), _deliveries(spark, folder))
+
+
+def estimate_versions(spark, folder):
+    return revisions.estimate_versions(clean_estimates(spark, folder), _deliveries(spark, folder))
+
+
+def harmonized_table(spark, folder, config: RunConfig = DEFAULT):
+    """The complete table with one name per line item over all years."""
+    inputs = load_inputs(spark, folder)
+    facts = matching.harmonize(cleaning.clean_estimates(inputs.lines, config), _deliveries(spark, folder))
+    return CostRun(inputs, config, facts=facts).complete()
 
 
 def split_series(spark, folder):
@@ -482,3 +496,15 @@ def category_gdp_trend(spark, folder):
 
 def bucket_member_detail(spark, folder):
     return regroup.bucket_member_detail(_run(spark, folder).routed)
+
+
+def payer_history(spark, folder, config: RunConfig = DEFAULT):
+    return histories.payer_history(_run(spark, folder, config).enriched, config)
+
+
+def suspect_estimates(spark, folder, factor: float = 10.0):
+    return histories.suspect_estimates(clean_estimates(spark, folder), factor)
+
+
+def total_change_drivers(spark, folder):
+    return histories.total_change_drivers(_complete(spark, folder))
