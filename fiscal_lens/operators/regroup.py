@@ -5,9 +5,12 @@ contains a literal text and none of a list of excluded words. Buckets are
 tried in rank order and the first with a matching arm claims the fact; within
 that bucket the fact counts once per matching arm (or once, on request).
 
-The rules are compiled into one routing expression evaluated in the scan, so
-the regrouping costs a single pass plus one small aggregation, whatever the
-number of buckets, instead of one filter, rollup and anti-join per bucket.
+A few rules are compiled into one routing expression evaluated in the scan, so
+the regrouping costs a single pass plus one small aggregation, instead of one
+filter, rollup and anti-join per bucket. Such an expression grows with the rules
+and is evaluated per fact, so larger rule tables are held against the distinct
+names instead, through an index of short pieces of text, and the result is looked
+up. Both give the same buckets.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from fiscal_lens.functions import exact_sum, percent
 from fiscal_lens.functions.text import MISSING_TEXT
+from fiscal_lens.operators.lookups import attach_lookup
+from fiscal_lens.session import materialize
 from fiscal_lens.sources.rules import BucketArm, Rename
 
 MEASURES = ("corp", "indv", "total", "corp_adj", "indv_adj", "total_adj")
@@ -52,9 +57,56 @@ def _buckets(rules):
     return [(rank, list(arms)) for rank, arms in groupby(ordered, key=lambda a: a.bucket_rank)]
 
 
-def route(df: DataFrame, rules: tuple[BucketArm, ...], col: str = "name") -> DataFrame:
+# Larger rule tables are matched through an index.
+EXPRESSION_ARMS = 100
+# Length of the pieces of text that the index is made of.
+PIECE = 4
+
+
+def _pieces(text: str, length: int) -> Column:
+    """All distinct substrings of that length."""
+    last = F.length(text) - length + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(F.col(text), at, F.lit(length))))
+
+
+def claims(names: DataFrame, rules: tuple[BucketArm, ...]) -> DataFrame:
+    """name, rank, label and arms of the bucket that claims each of some distinct names.
+
+    A name can only contain a rule's text if it contains all pieces of it, so each rule
+    meets only the names that hold the piece of it that the fewest names have.
+    """
+    labels = {rank: arms[0].bucket_label for rank, arms in _buckets(rules)}
+    rows = [(k, r.bucket_rank, labels[r.bucket_rank], r.arm, r.rule_id, r.contains_text, list(r.exclude_words)) for k, r in enumerate(rules)]
+    schema = "rule int, rank int, label string, arm int, rule_id long, text string, exclude array<string>"
+    table = names.sparkSession.createDataFrame(rows, schema)
+    lengths = sorted({min(PIECE, len(r.contains_text)) for r in rules})
+    held = materialize(names.select("name", F.explode(F.flatten(F.array(*[_pieces("name", n) for n in lengths]))).alias("piece")))
+    frequency = held.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    own = F.coalesce(*[F.when(F.least(F.length("text"), F.lit(PIECE)) == n, _pieces("text", n)) for n in lengths])
+    rarest = table.select("rule", F.explode(own).alias("piece")).join(frequency, "piece").groupBy("rule").agg(F.min(F.struct("n", "piece"))["piece"].alias("piece"))
+    met = held.join(table.join(rarest, "rule"), "piece")
+    hits = met.where(F.contains("name", "text") & ~F.exists("exclude", lambda word: F.contains(F.col("name"), word)))
+    by_bucket = hits.groupBy("name", "rank", "label").agg(F.sort_array(F.collect_list(F.struct("arm", "rule_id")))["arm"].alias("arms"))
+    return by_bucket.groupBy("name").agg(F.min(F.struct("rank", "label", "arms")).alias("claim")).select("name", "claim.*")
+
+
+def route_by_index(df: DataFrame, rules: tuple[BucketArm, ...], col: str = "name", names: DataFrame | None = None) -> DataFrame:
+    """``route`` for any number of rules. ``df`` needs a row_id; ``names`` is a stored
+    table with the same rows, if there is one, to read the names from."""
+    counted = (names if names is not None else df).groupBy(F.col(col).alias("name")).agg(F.count(F.lit(1)).alias("n_rows"))
+    counted = materialize(counted.where("name is not null"))
+    found = counted.join(claims(counted, rules), "name").select(F.col("name").alias(col), "n_rows", F.struct("rank", "label", "arms").alias("_claim"))
+    routed = attach_lookup(df, materialize(found), [col], "_claim")
+    parts = {"bucket_label": "_claim.label", "bucket_rank": "_claim.rank", "bucket_arms": "_claim.arms"}
+    return routed.withColumns({name: F.col(part) for name, part in parts.items()}).select(*df.columns, *parts)
+
+
+def route(df: DataFrame, rules: tuple[BucketArm, ...], col: str = "name", names: DataFrame | None = None) -> DataFrame:
     """Add ``bucket_label`` (null when unclaimed), ``bucket_rank`` and
     ``bucket_arms``: the matching arms of the claiming bucket, in arm order."""
+    if len(rules) > EXPRESSION_ARMS:
+        return route_by_index(df, rules, col, names)
     name = F.col(col)
     label = None
     rank = None

@@ -129,7 +129,7 @@ class CostRun:
     def routed(self) -> DataFrame:
         """Rounded complete table tagged with each fact's claiming bucket,
         materialized: both the unclaimed rows and the bucket rollup read it."""
-        return materialize(route(self.complete_wide, self.rules), row_group_bytes=ROW_GROUP_BYTES)
+        return materialize(route(self.complete_wide, self.rules, names=self.enriched), row_group_bytes=ROW_GROUP_BYTES)
 
     def combined(self, config: RunConfig | None = None) -> DataFrame:
         cfg = config or self.config

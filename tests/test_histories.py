@@ -17,7 +17,7 @@ def test_payers_in_years_without_a_split(spark):
     rows = [
         (1980, "a", 30.0, 10.0), (1983, "a", 30.0, None), (1983, "b", -5.0, 30.0), (1980, "none", None, 0.0),
         (1981, "a", None, None), (1981, "own", 1.0, 3.0), (1982, "new", -1.0, None), (1990, "a", None, 7.0), (1991, "a", None, None),
-    ]
+    ]
     totals = [40.0, 30.0, 25.0, None, 70.0, 8.0, 100.0, 7.0, None]
     rows = [(y, n, c, i, c, i, t) for (y, n, c, i), t in zip(rows, totals, strict=True)]
     enriched = spark.createDataFrame(rows, "year long, name string, corp double, indv double, corp_adj double, indv_adj double, total_adj double")
@@ -87,7 +87,7 @@ def test_harmonized_names_follow_words_and_references(spark):
     rows = [
         (k, rng.choice([" ", " ", "Health", "Energy"]) if k % 3 else " ", rng.choice(names), rng.choice([" ", " ", " ", *names]) if k % 9 == 0 else " ", rng.randint(2000, 2020))
         for k in range(60)
-    ]
+    ]
     refs = {k: rng.choice([None, 100 + k % 23]) for k in range(0, 60, 5)}
     facts = spark.createDataFrame(rows, "row_id long, omb_cat string, name string, orig_name string, year long")
     deliveries = spark.createDataFrame(list(refs.items()), "row_id long, line_ref long")
