@@ -44,7 +44,7 @@ CONTAINERS = {"article", "body", "center", "div", "main", "section", "td"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 SKIPPED_TAGS = {"aside", "button", "dialog", "footer", "head", "header", "menu", "nav", "select"}
 # Whole class, id and role names that mark what is no part of an article.
 SKIPPED_NAMES = {
@@ -55,7 +55,7 @@ SKIPPED_NAMES = {
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
     "comment-list", "comments-area", "cookie-banner", "cookie-consent", "cookie-notice", "main-menu", "nav-menu", "page-footer",
     "page-header", "related-posts", "search-form", "share-buttons", "site-footer", "site-header", "social-links",
-}
+}
 # Elements that are never left out for their names.
 ARTICLES = {"article", "main"}
 

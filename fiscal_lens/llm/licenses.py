@@ -195,7 +195,7 @@ LICENSE = T.StructType([
     T.StructField("expressions", T.ArrayType(T.StringType())),
     T.StructField("copyleft", T.BooleanType()),
     T.StructField("score", T.DoubleType()),
-])
+])
 _PLACES = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
 
 

@@ -155,7 +155,7 @@ def mix(
     shuffled = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select(
         "row", "size", "source_id", "source_size", "target", "quota",
         (F.xxhash64("key", F.lit(seed)) / float(1 << 64) + 0.5).alias("place"),
-    )
+    )
     placed = running_total(
         shuffled.withColumn("place", F.least("place", F.lit(1 - 2.0**-53))), "source_id", "place", F.col("size"), n_rows, "before"
     )
@@ -166,7 +166,7 @@ def mix(
     wanted = placed.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))).select(
         "row", "size", "source_id", "source_size", "target", "round",
         start.alias("start"), stop.alias("stop"),
-    ).where("round = 0 OR stop > start")
+    ).where("round = 0 OR stop > start")
     blocks = F.sequence(F.floor(F.col("start") / block), F.floor((F.col("stop") - 1) / block))
     pieces = wanted.withColumn("turn", F.explode_outer(F.when(F.col("stop") > F.col("start"), blocks)))
     first = F.greatest("start", F.col("turn") * block)
@@ -176,7 +176,7 @@ def mix(
         "slot", "row", "size", "source_size", "target", "round",
         (F.col("from") - F.col("start")).alias("first_word"),
         F.coalesce("n_taken", F.lit(0)).alias("n_taken"),
-    )
+    )
 
 
 def words_taken(sized: DataFrame, **settings) -> DataFrame:

@@ -181,7 +181,7 @@ def without(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
 _SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 SPAN = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
-]))
+]))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "personal", mask: bool = False) -> DataFrame:

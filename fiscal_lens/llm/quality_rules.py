@@ -26,7 +26,7 @@ STOP_WORDS = (
     "das", "den", "der", "des", "die", "ein", "ist", "mit", "nicht", "und", "von", "zu",
     "au", "de", "des", "du", "en", "est", "et", "la", "le", "les", "pour", "que", "qui", "un", "une",
     "con", "del", "el", "es", "las", "los", "no", "para", "por", "se", "su", "y",
-)
+)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 

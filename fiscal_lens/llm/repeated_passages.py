@@ -164,7 +164,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     docs = docs.drop("remaining", "n_spans")
     spans = repeated_spans(docs, text_col).groupBy(F.col("key").alias("_key")).agg(
         F.collect_set(F.struct("start", "stop")).alias("_spans")
-    )
+    )
     at = docs.columns.index(text_col)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

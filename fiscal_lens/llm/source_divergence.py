@@ -84,7 +84,7 @@ def transducers(vocabulary: DataFrame) -> DataFrame:
         row = {
             "lang": terms["lang"][0].as_py(), "first": spelled[0], "ordinal": terms["ordinal"][0].as_py(), "arcs": t.arcs.tobytes(),
             "targets": t.targets.tobytes(), "skips": t.skips.tobytes(), "accepting": t.accepting.tobytes(), "start": t.start,
-        }
+        }
         return pa.Table.from_pylist([row])
 
     run = F.floor(F.col("ordinal") / TRANSDUCER_TERMS).alias("run")
@@ -107,7 +107,7 @@ class Vocabulary:
                 ),
             )
             for r in rows
-        ]
+        ]
 
     def ordinals(self, words: pa.Array) -> np.ndarray:
         """The ordinal of each word in the whole vocabulary, -1 for unknown ones."""
@@ -240,7 +240,7 @@ def source_divergence(docs: DataFrame) -> DataFrame:
             F.coalesce("vocabulary", F.lit(0)).alias("vocabulary"),
             F.greatest(F.col("tile") * width, F.coalesce("first", F.lit(0))).alias("low"),
             F.least((F.col("tile") + 1) * width - 1, F.coalesce("last", F.lit(-1))).alias("high"),
-        )
+        )
         cells = counts.select("lang", tile(F.col("ordinal")).alias("tile"), "source", "ordinal", "n")
         parts = materialize(
             heads.unionByName(cells, allowMissingColumns=True)
@@ -258,4 +258,4 @@ def source_divergence(docs: DataFrame) -> DataFrame:
             ranked.withColumn("part", F.lit("pair")).select(columns)
             .union(terms.withColumn("part", F.lit("term")).withColumnRenamed("term", "item").select(columns)),
             keep=True,
-        )
+        )

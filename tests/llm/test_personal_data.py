@@ -38,7 +38,7 @@ def test_further_kinds_and_masking():
     found = [(k, text[a:b]) for k, a, b in find(text) if k not in BASE_KINDS]
     assert found == [
         ("login", "ftp://joe:pw@host.org/x"), ("account", "@some_name,"[:-1]), ("iban", "DE89 3704 0044 0532 0130 00")
-    ]
+    ]
     assert without(text, find(text)).startswith("at [LOGIN] by [ACCOUNT], IBAN [IBAN] and iban DE00")
     assert find("so @it is, a@b, x@example.com") == [("email", 16, 29)]
 

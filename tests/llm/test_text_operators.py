@@ -288,5 +288,5 @@ def test_empty_tables(spark, docs):
     for operator in (
         near_duplicates.near_duplicates, repeated_passages.repeats_report, sharding.sharding_digest, mixing.mixing_digest,
         licenses.license_report, quality_rules.quality_digest, language_model.text_likelihoods,
-    ):
+    ):
         assert operator(none).count() == 0, operator.__name__
