@@ -18,7 +18,7 @@ BUCKETS = [
     ]),
     ("Deduction of Charitable Contributions", [("Charitable Contributions", ())]),
     ("Exclusion of Employer-Sponsored Retirement Plans", [("Employer Plans", ()), ("401(K)", ()), ("Keogh", ())]),
-]
+]
 
 # Official names and their short display form, in the order in which they are applied.
 DISPLAY_NAMES = [
@@ -34,7 +34,7 @@ DISPLAY_NAMES = [
     ("Exclusion Of Interest On Public Purpose State And Local Bonds",
      "Exclusion of Interest Income on State and Local Bonds"),
     ("Accelerated Depreciation Of Machinery And Equipment", "Accelerated Depreciation"),
-]
+]
 
 
 def default_buckets() -> tuple[BucketArm, ...]:
