@@ -56,8 +56,13 @@ NOTICE_PHRASES = {
     "released into the public domain": "public-domain",
 }
 TAG = "spdx license identifier"
-# Identifiers that start like this belong to a label above; others are their own label.
-IDENTIFIER_FAMILIES = ("agpl", "lgpl", "gpl", "gfdl", "apache", "mpl", "epl", "bsd", "isc", "mit", "cc0")
+# The label of an identifier is the one of these that it starts with. Other words after a tag name no
+# licence, but for the cc-by family and references to a licence of the project's own.
+IDENTIFIER_FAMILIES = (
+    "agpl", "lgpl", "gpl", "gfdl", "apache", "mpl", "epl", "bsd", "isc", "mit", "cc0",
+    "0bsd", "afl", "artistic", "bsl", "cddl", "eupl", "ms-pl", "ms-rl", "ncsa", "ofl", "openssl", "osl", "php",
+    "postgresql", "psf", "python", "ruby", "unicode", "unlicense", "vim", "wtfpl", "x11", "zlib", "zpl",
+)
 COPYLEFT = {"gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "cc-by-sa", "cc-by-nc-sa"}
 # How sure a text states its licence: by a tag, by a notice, by a mere name.
 TAG_SCORE, NOTICE_SCORE, NAME_SCORE = 1.0, 0.9, 0.7
@@ -76,13 +81,15 @@ class Terms:
     free: bool
 
 
-def identifier_label(name: str) -> str:
-    """The label of one licence identifier in lower case."""
+def identifier_label(name: str) -> str | None:
+    """The label of one licence identifier in lower case; None if it is no known one."""
     for family in IDENTIFIER_FAMILIES:
         if name == family or name.startswith((family + "-", family + "+")):
             return family
     # cc-by-4.0 and cc-by-nc-sa-4.0: the version is no part of the label.
-    return re.sub(r"-\d[\d.]*$", "", name) if name.startswith("cc-") else name
+    if name.startswith("cc-by"):
+        return re.sub(r"-\d[\d.]*$", "", name)
+    return name if name.startswith("licenseref-") else None
 
 
 def evaluate(expression: str) -> Terms | None:
@@ -127,7 +134,10 @@ def evaluate(expression: str) -> Terms | None:
             break
         else:
             label = identifier_label(token)
-            values.append(Terms(frozenset([label]), label not in COPYLEFT))
+            exception = bool(waiting) and waiting[-1] == "with"
+            if label is None and not exception:
+                break
+            values.append(Terms(frozenset([label or token]), label not in COPYLEFT))
             after_value = True
     while waiting:
         combine()

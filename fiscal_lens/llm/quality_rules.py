@@ -5,9 +5,13 @@ per word, the share of stop words, the share of repeated lines. The ratios are
 built-in column expressions, so the whole filter runs inside one scan, without
 a shuffle and without Python.
 
-A null text counts as empty. An empty or very short text fails ``MIN_WORDS``.
+The stop words are those of four languages in Latin letters, so their rule does not
+judge texts in other scripts, told by their bytes per character.
+
+A null text counts as empty. Texts are measured whole, however long. An empty or very short text fails ``MIN_WORDS``.
 Every row is judged on its own, so repeated rows and null or repeated ids
-change nothing; other columns of the input pass through.
+change nothing; other columns of the input pass through, whatever their names, but
+for the four that are added.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ STOP_WORDS = (
     "au", "de", "des", "du", "en", "est", "et", "la", "le", "les", "pour", "que", "qui", "un", "une",
     "con", "del", "el", "es", "las", "los", "no", "para", "por", "se", "su", "y",
 )
+# Texts in Latin letters have fewer bytes per character than this, accents included.
+LATIN_BYTES = 1.4
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -39,13 +45,14 @@ class Rule:
     measure: str
     least: float | None = None
     most: float | None = None
+    latin_only: bool = False
 
 
 RULES = (
     Rule("word_length", "word_chars / n_words", 2.0, 15.0),
     Rule("symbols_per_word", "n_symbols / n_words", most=0.25),
     Rule("exclamations_per_word", "n_exclamations / n_words", most=0.3),
-    Rule("stop_word_share", "n_stop_words / n_words", least=0.02),
+    Rule("stop_word_share", "n_stop_words / n_words", least=0.02, latin_only=True),
     Rule("repeated_line_share", "n_dup_lines / n_lines", most=0.5),
 )
 
@@ -97,12 +104,12 @@ def _repeated_words(tokens: Column, unit: Column) -> Column:
     )
 
 
-def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Only the columns of docs plus one struct ``_m`` with the counts the rules use."""
+def measures(docs: DataFrame, text_col: str = "text", out_col: str = "counts") -> DataFrame:
+    """docs plus one struct ``out_col`` with the counts the rules use."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return docs.withColumn(
-        "_m",
+        out_col,
         let(
             F.struct(words(text).alias("w"), lines.alias("lines")),
             lambda x: F.struct(
@@ -123,23 +130,27 @@ def apply_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     """docs plus ``counts`` (a struct of the measured counts), ``base_failed``
     (too short or mostly repeated), ``failed_rules`` (names) and ``kept``."""
     measured = measures(docs, text_col)
-    n = F.col("_m.n_words")
-    base_failed = (n < MIN_WORDS) | (100 * F.col("_m.n_repeat_words") > MAX_REPEATED_PERCENT * n)
+    n = F.col("counts.n_words")
+    base_failed = (n < MIN_WORDS) | (100 * F.col("counts.n_repeat_words") > MAX_REPEATED_PERCENT * n)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    latin = F.octet_length(text) < F.length(text) * LATIN_BYTES
 
     def broken(rule: Rule) -> Column:
         over, under = (part.strip() for part in rule.measure.split("/"))
-        ratio = F.try_divide(F.col(f"_m.{over}").cast("double"), F.col(f"_m.{under}"))
+        ratio = F.try_divide(F.col(f"counts.{over}").cast("double"), F.col(f"counts.{under}"))
         out = F.lit(False)
         if rule.least is not None:
             out = out | (ratio < rule.least)
         if rule.most is not None:
             out = out | (ratio > rule.most)
+        if rule.latin_only:
+            out = out & latin
         return F.when(out, F.lit(rule.name))
 
     failed = F.array_compact(F.array(*[broken(r) for r in rules]))
     return measured.select(
         *[measured[f"`{c}`"] for c in docs.columns if c not in ("counts", "base_failed", "failed_rules", "kept")],
-        F.col("_m").alias("counts"),
+        "counts",
         base_failed.alias("base_failed"),
         failed.alias("failed_rules"),
         (~base_failed & (F.size(failed) == 0)).alias("kept"),
