@@ -80,16 +80,12 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def sharding_digest(docs: DataFrame, n_shards: int = 40) -> DataFrame:
-    """Where each document goes, with the size and checksum of its text."""
-    light = docs.select(
+    """Where each document goes, with the size and checksum of the text that arrived there."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return shuffle_into_shards(docs, n_shards, content_size(F.col("text"))).select(
         "doc_id",
         content_size(F.col("text")).alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(light, n_shards).select(
-        "doc_id",
-        "size",
-        "text_crc32",
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
