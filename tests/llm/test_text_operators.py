@@ -111,6 +111,13 @@ def test_index_pieces_do_not_change_the_strings():
         assert n.sum() == (1400 - 399) + (600 - 399)
 
 
+def test_sharding_digest_moves_the_texts(docs, monkeypatch):
+    shuffle, moved = sharding.shuffle_into_shards, []
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda df, *a, **kw: moved.append(df.columns) or shuffle(df, *a, **kw))
+    sharding.sharding_digest(docs, 7)
+    assert moved == [docs.columns]
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     got = sharding.shuffle_into_shards(docs, 7).collect()
     assert sorted((r.doc_id, r.text or "") for r in got) == sorted((i, t or "") for i, t, _ in rows)

@@ -1,6 +1,7 @@
 """Written tables, load reports, exact sums and lookups. All rows are made up for the tests."""
 
 import logging
+import os
 import random
 import threading
 
@@ -12,7 +13,7 @@ from fiscal_lens.operators import cleaning, lookups, quality
 from fiscal_lens.operators.macro import detect_base_year, prepare_deflators
 from fiscal_lens.plans import publish
 from fiscal_lens.plans.run import CostRun
-from fiscal_lens.session import intermediates, materialize
+from fiscal_lens.session import checkpoint_dir, intermediates, materialize
 from fiscal_lens.sources.csv_sink import read_table_csv
 from fiscal_lens.sources.default_rules import default_buckets, default_renames
 from fiscal_lens.sources.tables import load_csv
@@ -31,6 +32,15 @@ def test_table_is_written_as_returned(spark, scratch, table):
     assert sorted(map(repr, written.collect())) == sorted(map(repr, returned.collect()))
 
 
+def test_only_the_result_stays_stored(spark, scratch):
+    folder = f"{checkpoint_dir(spark).removeprefix('file:')}/tables"
+    for publish_table, column in ((publish.complete_of, "orig_name"), (publish.combined_of, "percent_change")):
+        before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+        result = publish_table(golden_inputs(spark), f"{scratch}/{column}")
+        left = [t for t in set(os.listdir(folder)) - before if column in spark.read.parquet(f"{folder}/{t}").columns]
+        assert len(left) == 1 and left[0] in result.inputFiles()[0]
+
+
 def test_load_report_equals_audit(spark):
     inputs = golden_inputs(spark)
     run = CostRun(inputs)
