@@ -4,6 +4,7 @@ import logging
 import os
 import random
 import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from fiscal_lens.operators.macro import detect_base_year, prepare_deflators
 from fiscal_lens.plans import publish
 from fiscal_lens.plans.run import CostRun
 from fiscal_lens.session import checkpoint_dir, intermediates, materialize
-from fiscal_lens.sources.csv_sink import read_table_csv
+from fiscal_lens.sources.csv_sink import read_table_csv, write_table_csv
 from fiscal_lens.sources.default_rules import default_buckets, default_renames
 from fiscal_lens.sources.tables import load_csv
 from tests.inputs import DEFAULT_RENAMES, DEFAULT_RULES, GOLDEN_LINES, GOLDEN_SHEET, golden_inputs
@@ -110,6 +111,19 @@ def test_labels_outside_the_dictionary(spark, monkeypatch):
         assert sorted(cleaning.clean_estimates(lines).collect()) == sorted(whole)
 
 
+def test_shuffle_files_leave_with_their_job(spark, scratch):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {b for b in blocks.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
+    before = shuffles()
+    rows = materialize(spark.range(1000).repartition(4, "id"))
+    write_table_csv(rows, f"{scratch}/rows", ["id"], ["id"])
+    end = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < end:  # they are deleted in the background
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_hot_keys_are_dealt_evenly(spark):
     rows = spark.range(40_000).select(
         F.col("id").alias("row_id"), F.when(F.col("id") % 10 < 4, F.lit("hot")).otherwise(F.concat(F.lit("n"), F.col("id") % 20_000)).alias("name")
