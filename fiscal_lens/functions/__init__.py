@@ -1,8 +1,8 @@
 """Column expressions shared by the operators.
 
-All of them are built from ``pyspark.sql.functions`` so they run inside the
-JVM (and, except for the higher-order title-casing, inside whole-stage
-codegen). None of them needs a Python worker.
+All of them but the cleaning of labels are built from the functions of
+``pyspark.sql.functions`` and run inside the JVM. Labels are cleaned by Arrow, a
+batch at a time.
 """
 
 from fiscal_lens.functions.numbers import (

@@ -111,6 +111,14 @@ def test_labels_outside_the_dictionary(spark, monkeypatch):
         assert sorted(cleaning.clean_estimates(lines).collect()) == sorted(whole)
 
 
+def test_cleaning_labels_stores_nothing_first(spark):
+    folder = f"{checkpoint_dir(spark).removeprefix('file:')}/tables"
+    stored = lambda: set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    lines, before = golden_inputs(spark).lines, stored()
+    cleaned = cleaning.normalize_labels(lines)
+    assert stored() == before and cleaned.count() == lines.count()
+
+
 def test_shuffle_files_leave_with_their_job(spark, scratch):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffles = lambda: {b for b in blocks.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
