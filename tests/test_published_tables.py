@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscal_lens.functions import exact_sum
-from fiscal_lens.operators import cleaning, lookups, quality
+from fiscal_lens.operators import cleaning, lookups, quality, regroup
 from fiscal_lens.operators.macro import detect_base_year, prepare_deflators
 from fiscal_lens.plans import publish
 from fiscal_lens.plans.run import CostRun
@@ -119,6 +119,16 @@ def test_cleaning_labels_stores_nothing_first(spark):
     assert stored() == before and cleaned.count() == lines.count()
 
 
+def test_rules_are_held_against_a_name_once(spark):
+    facts = spark.createDataFrame([(1, "Capital Gains At Death"), (2, "Other"), (3, None)], "row_id long, name string")
+    routed = regroup.route(facts, default_buckets())
+    assert routed.columns == ["row_id", "name", "bucket_label", "bucket_rank", "bucket_arms"]
+    text = default_buckets()[0].contains_text
+    plan = routed._jdf.queryExecution().optimizedPlan().toString()
+    # Once to find the bucket and once for its matching arms.
+    assert 0 < plan.count(f", {text})") <= 2
+
+
 def test_shuffle_files_leave_with_their_job(spark, scratch):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffles = lambda: {b for b in blocks.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
