@@ -14,8 +14,8 @@ from fiscal_lens.operators import cleaning, lookups, quality, regroup
 from fiscal_lens.operators.macro import detect_base_year, prepare_deflators
 from fiscal_lens.plans import publish
 from fiscal_lens.plans.run import CostRun
-from fiscal_lens.session import checkpoint_dir, intermediates, materialize
-from fiscal_lens.sources.csv_sink import read_table_csv, write_table_csv
+from fiscal_lens.session import checkpoint_dir, in_file_order, intermediates, materialize
+from fiscal_lens.sources.csv_sink import read_table_csv, store_in_order, write_table_csv
 from fiscal_lens.sources.default_rules import default_buckets, default_renames
 from fiscal_lens.sources.tables import load_csv
 from tests.inputs import DEFAULT_RENAMES, DEFAULT_RULES, GOLDEN_LINES, GOLDEN_SHEET, golden_inputs
@@ -181,3 +181,21 @@ def test_intermediates_of_threads_are_apart(spark):
     second_done.set()
     worker.join(120)
     assert sorted(counts) == [5, 7]
+
+
+def test_csv_files_of_a_sorted_table_need_no_shuffle(spark, scratch):
+    rows = materialize(spark.range(5000).select((F.col("id") * 7919 % 5000).alias("id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("t")))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        table = store_in_order(rows, ["id"])
+    finally:
+        spark.conf.unset(setting)
+    assert len(table.inputFiles()) > 4 and all(".zstd." in f for f in table.inputFiles())
+    assert "Exchange" not in in_file_order(table)._jdf.queryExecution().executedPlan().toString()
+    write_table_csv(table, f"{scratch}/rows", ["id"], ["id"], in_order=True)
+    found = []
+    for name in sorted(n for n in os.listdir(f"{scratch}/rows") if n.endswith(".csv")):
+        with open(f"{scratch}/rows/{name}") as part:
+            found += [int(line.strip().strip('"')) for line in list(part)[1:]]
+    assert found == list(range(5000))
