@@ -5,13 +5,16 @@ import os
 import random
 import threading
 import time
+from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from fiscal_lens.functions import exact_sum
-from fiscal_lens.operators import cleaning, lookups, quality, regroup
+from fiscal_lens.operators import cleaning, lookups, metrics, quality, regroup
 from fiscal_lens.operators.macro import detect_base_year, prepare_deflators
+from fiscal_lens.operators.ranking import global_position
 from fiscal_lens.plans import publish
 from fiscal_lens.plans.run import CostRun
 from fiscal_lens.session import checkpoint_dir, in_file_order, intermediates, materialize
@@ -199,3 +202,46 @@ def test_csv_files_of_a_sorted_table_need_no_shuffle(spark, scratch):
         with open(f"{scratch}/rows/{name}") as part:
             found += [int(line.strip().strip('"')) for line in list(part)[1:]]
     assert found == list(range(5000))
+
+
+def test_hot_names_find_the_year_before(spark):
+    # Half of the facts have one name; its value is missing one year before 2001.
+    rows = spark.range(40_000).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("n"), F.col("id") % 999)).alias("name"),
+        (F.lit(2001) + F.col("id") % 3).alias("year"),
+        F.col("id").cast("double").alias("total_adj"),
+    )
+    first = {(r.year, r.name): r.first_total_adj for r in metrics.first_values(rows).collect()}
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        stats = metrics.FactStats(None, rows)
+        found = stats.attach_prior(rows).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) == 40_000
+    assert all(r.prior_total_adj == first.get((r.year - 1, r.name)) for r in found)
+    assert max(Counter(r.part for r in found).values()) < 1.5 * 40_000 / 8
+
+
+def test_positions_compute_the_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(x):
+        computed.add(1)
+        return x
+
+    placed = global_position(spark.range(3000).select(seen("id").alias("id")), ["id"]).collect()
+    assert {(r.id, r.position) for r in placed} == {(i, i + 1) for i in range(3000)}
+    assert computed.value == 3000
+
+
+def test_sums_of_whole_and_other_amounts(spark):
+    values = [2.0**53, -(2.0**53) + 1, 12.0, -7.0, 0.25, 1e18, None, -0.5, 3e9]
+    rows = spark.createDataFrame([(x,) for x in values], "x double")
+    assert rows.agg(exact_sum(F.col("x"))).first()[0] == float(sum(Fraction(x) for x in values if x is not None))
