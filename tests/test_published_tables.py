@@ -245,3 +245,12 @@ def test_sums_of_whole_and_other_amounts(spark):
     values = [2.0**53, -(2.0**53) + 1, 12.0, -7.0, 0.25, 1e18, None, -0.5, 3e9]
     rows = spark.createDataFrame([(x,) for x in values], "x double")
     assert rows.agg(exact_sum(F.col("x"))).first()[0] == float(sum(Fraction(x) for x in values if x is not None))
+
+
+def test_bucket_members_are_stored_before_shares_are_worked_out(spark):
+    run = CostRun(golden_inputs(spark))
+    members = regroup.relabel_members(regroup.bucket_members(run.routed)).select("row_id", "arm", "total_adj")
+    stored = spark.read.parquet(*members.inputFiles()).columns
+    assert "bucket_arms" in stored and not [c for c in stored if c.startswith("percent") or c == "total_adj"]
+    direct = regroup.relabel_members(regroup.bucket_members(regroup.route(run.complete(), run.rules)))
+    assert sorted(members.collect()) == sorted(direct.select("row_id", "arm", "total_adj").collect()) != []
