@@ -75,16 +75,19 @@ class NeighbourModel:
         return self._normal(self._normal(np.log1p(counts) * self.weights) @ self.directions)
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, directions: int = DIRECTIONS) -> NeighbourModel:
-        """Term weights and latent directions of the sample, by randomised SVD with a fixed seed."""
+    def fit(cls, counts: np.ndarray, labels: np.ndarray, directions: int = DIRECTIONS, block: int = 256) -> NeighbourModel:
+        """Term weights and latent directions of the sample, by randomised SVD with a fixed seed.
+        Only one matrix of the sample's size is made; it is filled block by block."""
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-        x = cls._normal(np.log1p(counts) * weights)
+        x = np.empty(counts.shape, np.float32)
+        for at in range(0, len(x), block):
+            x[at : at + block] = cls._normal(np.log1p(counts[at : at + block].astype(np.float32)) * weights)
         basis = np.random.default_rng(5).standard_normal((x.shape[1], directions + 16), np.float32)
         for _ in range(4):
             basis = np.linalg.qr(x.T @ (x @ basis))[0]
         right = np.linalg.svd(x @ basis, full_matrices=False)[2]
         model = cls(weights, (basis @ right.T)[:, :directions].astype(np.float32), x[:0], labels.astype(np.float32))
-        model.vectors = model.latent(counts)
+        model.vectors = cls._normal(x @ model.directions)
         return model
 
     def scores(self, counts: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
@@ -122,18 +125,20 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = PER_C
             rows = [np.minimum(term_counts(t), 65535).astype(np.uint16).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], ["quality", "terms"])
 
-    rows = (
+    found = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         # One text per id, so that the sample stays bounded when ids repeat.
         .groupBy("doc_id", "quality")
         .agg(F.min("text").alias("text"))
         .select(F.col("quality").cast("int"), "text")
-        .mapInArrow(counted, "quality int, terms binary").collect()
+        .mapInArrow(counted, "quality int, terms binary")
     )
-    rows.sort(key=lambda r: (r.quality, bytes(r.terms)))
-    counts = np.frombuffer(b"".join(bytes(r.terms) for r in rows), np.uint16).reshape(len(rows), TERMS).astype(np.float32)
-    return NeighbourModel.fit(counts, np.array([r.quality for r in rows])) if rows else NeighbourModel(*[counts] * 4)
+    rows = sorted((r.quality, bytes(r.terms)) for r in found.collect())
+    qualities = np.array([quality for quality, _ in rows])
+    counts = np.frombuffer(b"".join(terms for _, terms in rows), np.uint16).reshape(len(rows), TERMS)
+    del rows  # as large as the counts
+    return NeighbourModel.fit(counts, qualities) if len(counts) else NeighbourModel(*[counts] * 4)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, score_col: str = "score", block: int = 256) -> DataFrame:

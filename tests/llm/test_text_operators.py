@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -297,3 +298,14 @@ def test_empty_tables(spark, docs):
         licenses.license_report, quality_rules.quality_digest, language_model.text_likelihoods,
     ):
         assert operator(none).count() == 0, operator.__name__
+
+
+def test_fitting_the_quality_model_makes_one_large_matrix():
+    counts = np.random.default_rng(1).poisson(0.1, (1500, quality_model.TERMS)).astype(np.uint16)
+    tracemalloc.start()
+    try:
+        quality_model.NeighbourModel.fit(counts, np.arange(1500) % 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 4 * counts.size
